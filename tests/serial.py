@@ -92,3 +92,71 @@ def upsert(rows, key, posts, value_fields, errors_of, target_of, make_row=None):
             rows[hw] = make_row(p) if make_row else {f: p[f] for f in value_fields}
             out[p["seq"]] = (hw, "applied", errs)
     return out
+
+
+def replay(tickets, schedules, users, commands):
+    """Whole-log serial replay. tickets: {id: row}; schedules: {id: row}; users: set."""
+    out = {}
+    by_seat = {}
+    for v in tickets.values():
+        by_seat.setdefault((v["schedule_id"], v["seat_number"]), set()).add(v["ticket_id"])
+    for c in sorted(commands, key=lambda r: r["seq"]):
+        op, tid, ts = c["op"], c["ticket_id"], c["ts"]
+        cur = tickets.get(tid)
+        old = cur["status"] if cur else None
+        outcome = "invalid"
+        if op == "book":
+            sch = schedules.get(c["schedule_id"])
+            if blank(c["seat_number"]) or sch is None or c["user_id"] not in users:
+                outcome = "invalid"
+            elif cur is not None:
+                outcome = "duplicate"
+            elif any(tickets[i]["status"] != "cancelled"
+                     for i in by_seat.get((c["schedule_id"], c["seat_number"]), ())):
+                outcome = "seat_taken"
+            else:
+                outcome = "applied"
+                by_seat.setdefault((c["schedule_id"], c["seat_number"]), set()).add(tid)
+                cur = tickets[tid] = {
+                    "ticket_id": tid, "user_id": c["user_id"], "schedule_id": c["schedule_id"],
+                    "employee_id": sch["employee_id"], "seat_number": c["seat_number"],
+                    "status": "pending", "booking_date": ts.date(), "ticket_date": None}
+        elif op == "set_status":
+            if cur is None:
+                outcome = "not_found"
+            elif c["status"] is None or len(c["status"]) > 20:
+                outcome = "invalid"
+            else:
+                outcome = "applied"
+                cur["status"] = c["status"]
+                if c["status"] == "issued":
+                    cur["ticket_date"] = ts.date()
+        elif op == "cancel":
+            sch = schedules.get(cur["schedule_id"]) if cur else None
+            if cur is None or cur["user_id"] != c["user_id"] or c["user_id"] is None or sch is None:
+                outcome = "not_found"
+            elif cur["status"] == "cancelled":
+                outcome = "not_cancellable"
+            else:
+                m = dt.datetime.combine(sch["date_travel"], dt.time())
+                if ts < m < ts + dt.timedelta(hours=24):
+                    outcome = "too_close"
+                else:
+                    outcome = "applied"
+                    cur["status"] = "cancelled"
+        elif op == "delete":
+            if cur is None:
+                outcome = "not_found"
+            else:
+                outcome = "applied"
+                by_seat[(cur["schedule_id"], cur["seat_number"])].discard(tid)
+                del tickets[tid]
+        after = tickets.get(tid)
+        ref = after or cur
+        out[c["seq"]] = {
+            "op": op, "ticket_id": tid,
+            "schedule_id": ref["schedule_id"] if ref else c["schedule_id"],
+            "booking_date": ref["booking_date"] if ref else None,
+            "old_status": old, "new_status": after["status"] if after else None,
+            "outcome": outcome}
+    return out
