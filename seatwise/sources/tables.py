@@ -96,7 +96,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one export ``{path}/{name}.{fmt}`` with its declared schema."""
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("nullValue", "\\N")
+        reader = (reader.option("header", "true").option("nullValue", "\\N")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     return reader.load(f"{path.rstrip('/')}/{name}.{fmt}")
 
 
@@ -134,9 +136,9 @@ def load_tables(
 ) -> Tables:
     """Typed scan of the six tables under ``path``.
 
-    Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
-    A snapshot written by :func:`seatwise.sources.snapshot.write_snapshot` carries a
-    marker file and is read as ``clean``.
+    Reads are lazy; Catalyst prunes columns and pushes filters into each scan. Pass
+    ``clean=True`` only for exports known to hold no repeated ticket rows; written
+    snapshots are read with :func:`seatwise.sources.snapshot.read_snapshot`, which does.
     """
     frames = {name: read_table(spark, path, name, fmt) for name in TABLE_NAMES}
     return Tables(**frames, clean=bool(clean))
