@@ -20,17 +20,17 @@ def tickets_on_schedules(t: Tables, ticket_cols: Sequence[str], schedules: DataF
                          schedule_cols: Sequence[str]) -> DataFrame:
     """Distinct tickets joined to the schedules they are on.
 
-    The join comes first and the repeat removal second, keyed on
-    ``(schedule_id, ticket_id)``: the join already clusters rows by schedule_id, so the
-    deduplicating aggregate needs no shuffle of its own. Repeated ticket rows share
-    every column, so this equals removing them before the join.
+    The join comes first and the repeat removal second, as a ``distinct`` over the few
+    projected columns: a hash aggregate whose clustering (it includes schedule_id) a
+    sort-merge join on schedule_id already provides. Repeated ticket rows share every
+    column, so this equals removing them before the join.
     """
     tcols = list(dict.fromkeys(["ticket_id", "schedule_id", *ticket_cols]))
     scols = list(dict.fromkeys(["schedule_id", *schedule_cols]))
     joined = t.tickets.select(*tcols).join(schedules.select(*scols), "schedule_id")
     if t.clean:
         return joined
-    return joined.dropDuplicates(["schedule_id", "ticket_id"])
+    return joined.distinct()
 
 
 def status_count_columns(status: str = "status", suffix: str = "", count_if=True) -> list[Column]:

@@ -52,7 +52,7 @@ def display_fields(t: Tables) -> DataFrame:
 
 def status_label(t: Tables) -> DataFrame:
     """Every stored status with its staff and passenger captions and ticket count."""
-    counts = t.distinct_tickets().groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    counts = t.distinct_tickets("status").groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "status", X.status_label("status", "staff").alias("staff_label"),
         X.status_label("status", "passenger").alias("passenger_label"), "n")
@@ -75,9 +75,8 @@ def coerce_schedule_fields(changes: DataFrame) -> DataFrame:
 def cancel_blocked(t: Tables, commands: DataFrame) -> DataFrame:
     """For each distinct cancel request on a known ticket with a known schedule, whether
     the 24-hour cut-off blocks it. Ownership and status are not checked here."""
-    req = commands.where(F.col("op") == "cancel").dropDuplicates(["seq"]).select(
-        "seq", "ticket_id", "ts")
-    tk = t.tickets.select("ticket_id", "schedule_id").dropDuplicates(["ticket_id"])
+    req = commands.where(F.col("op") == "cancel").select("seq", "ticket_id", "ts").distinct()
+    tk = t.tickets.select("ticket_id", "schedule_id").distinct()
     sch = t.schedules.select("schedule_id", "date_travel")
     j = req.join(tk, "ticket_id").join(sch, "schedule_id")
     return j.select("seq", "ticket_id", X.cancel_blocked("date_travel", "ts").alias("blocked"))
@@ -85,7 +84,7 @@ def cancel_blocked(t: Tables, commands: DataFrame) -> DataFrame:
 
 def allowed_actions(t: Tables) -> DataFrame:
     """Per distinct ticket, the status changes offered to staff and to its passenger."""
-    return t.distinct_tickets().select(
+    return t.distinct_tickets("status").select(
         "ticket_id", X.allowed_actions("status", "staff").alias("staff_actions"),
         X.allowed_actions("status", "passenger").alias("passenger_actions"))
 

@@ -121,7 +121,8 @@ PARENT_LINKS = [
 
 
 def _children(t: Tables, child: str) -> DataFrame:
-    return t.distinct_tickets() if child == "tickets" else t.get(child)
+    return t.distinct_tickets("user_id", "schedule_id", "employee_id") if child == "tickets" \
+        else t.get(child)
 
 
 def dependent_counts(t: Tables) -> DataFrame:

@@ -159,7 +159,7 @@ def entity_counts(t: Tables) -> DataFrame:
 
 def status_counts(t: Tables) -> DataFrame:
     """One row of the four exact-status counts, 0 when none."""
-    return t.distinct_tickets().agg(*status_count_columns())
+    return t.distinct_tickets("status").agg(*status_count_columns())
 
 
 def day_counts(t: Tables, day=DEFAULT_DAY) -> DataFrame:
@@ -194,7 +194,7 @@ def staff_dashboard(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         "total_schedules": t.schedules.agg(F.count_distinct("schedule_id")),
         "total_users": t.users.agg(F.count_distinct("user_id")),
     }
-    tk = t.distinct_tickets().select("ticket_id", "schedule_id", "status", "booking_date")
+    tk = t.distinct_tickets("schedule_id", "status", "booking_date")
     sch = t.schedules.select("schedule_id", "price", "date_travel")
     # left join keeps tickets whose schedule is missing in the status counts
     j = tk.join(sch, "schedule_id", "left")

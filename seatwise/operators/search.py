@@ -22,7 +22,7 @@ MIN_CHANGE_SECONDS = 1800
 def valid_searches(searches: DataFrame) -> DataFrame:
     """Distinct searches whose three fields are non-blank and whose date is a real
     ``YYYY-MM-DD`` date; ``date_travel`` becomes a DATE."""
-    s = searches.dropDuplicates(["search_id"])
+    s = searches.distinct()
     ok = ~is_blank("source") & ~is_blank("destination") & ~is_blank("date_travel")
     return s.where(ok).select(
         "search_id", "user_id", "source", "destination",

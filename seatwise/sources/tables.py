@@ -118,11 +118,16 @@ class Tables:
     tickets: DataFrame
     clean: bool = False
 
-    def distinct_tickets(self) -> DataFrame:
-        """Tickets with exact repeats collapsed (repeats share their ticket_id)."""
-        if self.clean:
-            return self.tickets
-        return self.tickets.dropDuplicates(["ticket_id"])
+    def distinct_tickets(self, *cols: str) -> DataFrame:
+        """Tickets with exact repeats collapsed, keeping ``ticket_id`` and ``cols`` (all
+        columns when none are named).
+
+        Repeats are exact copies, so the projection comes first and a plain ``distinct``
+        follows: a hash aggregate over only the needed columns.
+        """
+        keep = list(dict.fromkeys(["ticket_id", *cols])) if cols else self.tickets.columns
+        df = self.tickets.select(*keep)
+        return df if self.clean else df.distinct()
 
     def with_(self, **changes) -> "Tables":
         return replace(self, **changes)
