@@ -63,6 +63,25 @@ def in_window(c: str, start, end) -> Column:
     return (F.col(c) >= as_date(start)) & (F.col(c) <= as_date(end))
 
 
+# Month partition column of a fact read from a written snapshot, by its date column.
+MONTH_PARTITIONS = {"date_travel": "travel_month", "booking_date": "booking_month"}
+
+
+def within(df: DataFrame, c: str, start, end) -> DataFrame:
+    """Rows of ``df`` whose date ``c`` lies in the inclusive window.
+
+    On a snapshot partitioned by month the same window is also applied to the month
+    partition column, so whole month folders outside it are never listed or read.
+    """
+    out = df.where(in_window(c, start, end))
+    part = MONTH_PARTITIONS.get(c)
+    if part and part in df.columns:
+        lo = F.date_format(as_date(start), "yyyy-MM")
+        hi = F.date_format(as_date(end), "yyyy-MM")
+        out = out.where((F.col(part) >= lo) & (F.col(part) <= hi))
+    return out
+
+
 def top_k_per_group(df: DataFrame, group: Iterable[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Ranks 1..k per group by ``order``.

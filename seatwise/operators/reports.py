@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.expressions import as_date, is_paid, month_bounds
 from seatwise.operators.common import (
-    DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_START, in_window, paid_revenue,
+    DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_START, paid_revenue, within,
     status_count_columns, tickets_on_schedules, zero_if_null,
 )
 from seatwise.sources.tables import Tables, load_tables
@@ -25,7 +25,7 @@ DEC = "decimal(20,2)"
 
 def booked_in_window(t: Tables, start, end) -> DataFrame:
     """Distinct tickets booked in the window whose schedule exists, with the fare."""
-    tk = t.tickets.where(in_window("booking_date", start, end))
+    tk = within(t.tickets, "booking_date", start, end)
     return tickets_on_schedules(t.with_(tickets=tk), ["status", "booking_date"], t.schedules,
                                 ["price"])
 
@@ -88,8 +88,7 @@ def total_revenue(t: Tables) -> DataFrame:
 def month_revenue(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Paid revenue of tickets booked in the calendar month of ``as_of``."""
     first, last = month_bounds(as_date(as_of))
-    tk = t.tickets.where(is_paid("status") & (F.col("booking_date") >= first)
-                         & (F.col("booking_date") <= last))
+    tk = within(t.tickets, "booking_date", first, last).where(is_paid("status"))
     b = tickets_on_schedules(t.with_(tickets=tk), [], t.schedules, ["price"])
     return b.agg(zero_if_null(F.sum("price")).cast(DEC).alias("revenue"))
 
@@ -99,7 +98,7 @@ def month_revenue(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def _schedule_measures(t: Tables, key: str, start, end) -> DataFrame:
     """Per ``key`` of the schedules travelling in the window: schedules, bookings,
     paid bookings and paid revenue."""
-    sch = t.schedules.where(in_window("date_travel", start, end)).select(
+    sch = within(t.schedules, "date_travel", start, end).select(
         "schedule_id", key, "price")
     n_sched = sch.groupBy(key).agg(F.count(F.lit(1)).alias("total_schedules"))
     tk = tickets_on_schedules(t, ["status"], sch, [key, "price"])
@@ -164,7 +163,7 @@ def status_counts(t: Tables) -> DataFrame:
 
 def day_counts(t: Tables, day=DEFAULT_DAY) -> DataFrame:
     """Departures on ``day`` and the distinct tickets on them, any status."""
-    sch = t.schedules.where(F.col("date_travel") == as_date(day)).select("schedule_id")
+    sch = within(t.schedules, "date_travel", day, day).select("schedule_id")
     n_sched = sch.agg(F.count(F.lit(1)).alias("today_schedules"))
     n_tk = tickets_on_schedules(t, [], sch, []).agg(F.count(F.lit(1)))
     return n_sched.select("today_schedules", n_tk.scalar().alias("today_tickets"))

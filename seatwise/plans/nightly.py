@@ -105,7 +105,8 @@ def nightly_refresh(spark: SparkSession, source: str, run: str, start=DEFAULT_ST
     stage("new_snapshot", lambda: write_snapshot(_tables_after(spark, run, len(LOG_ORDER)),
                                                  f"{run}/new_snapshot"))
     stage("reports", lambda: publish_monthly_reports(
-        read_snapshot(spark, f"{run}/new_snapshot"), f"{run}/reports", start, end)
+        read_snapshot(spark, f"{run}/new_snapshot", with_months=True), f"{run}/reports",
+        start, end)
         .write.mode("overwrite").parquet(f"{run}/reports/_row_counts"))
 
     summary = None

@@ -57,3 +57,21 @@ def test_only_needed_columns_are_read(t):
     ticket_scan = [line for line in plan.splitlines() if "tickets.parquet" in line]
     assert ticket_scan and all("seat_number" not in line and "user_id" not in line
                                for line in ticket_scan), ticket_scan
+
+
+def test_snapshot_reports_prune_month_folders(spark, t, scratch_dir):
+    import os
+    import uuid
+
+    from seatwise.sources.snapshot import read_snapshot, write_snapshot
+    from tests.compare import rows_of_spark
+
+    out = os.path.join(scratch_dir, f"months-{uuid.uuid4().hex[:8]}")
+    write_snapshot(t.with_(tickets=t.distinct_tickets(), clean=True), out)
+    snap = read_snapshot(spark, out, with_months=True)
+    for job in (reports.route_performance, reports.daily_bookings, reports.booking_summary):
+        assert sorted(rows_of_spark(job(snap))) == sorted(rows_of_spark(job(t)))
+    plan = plan_of(reports.route_performance(snap))
+    assert "PartitionFilters: [isnotnull(travel_month" in plan
+    plan = plan_of(reports.daily_bookings(snap))
+    assert "PartitionFilters: [isnotnull(booking_month" in plan
