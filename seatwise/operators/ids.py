@@ -8,6 +8,7 @@ row adds its bucket's offset. The result equals numbering the whole log in seq o
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +18,19 @@ TARGET_BUCKETS = 256
 def running_count(df: DataFrame, flag: Column, order_col: str = "seq",
                   out: str = "n_upto", buckets: int = TARGET_BUCKETS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true whose ``order_col`` is at most
-    this row's (``order_col`` is unique). Rows without the flag get the count too."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return df.withColumn(out, F.lit(0).cast("bigint"))
-    width = max(1, (hi - lo + 1 + buckets - 1) // buckets)
-    marked = df.withColumn("_b", ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")) \
-        .withColumn("_f", F.when(flag, 1).otherwise(0).cast("bigint"))
+    this row's (``order_col`` is unique). Rows without the flag get the count too.
+
+    Bucket edges are approximate quantiles of ``order_col``, so buckets hold similar
+    row counts however sparse or clustered the values are. Bucket numbers rise with
+    ``order_col``, which is all the offsets need to be exact.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    # at least one inner edge: the bucketizer needs three splits even for an empty log
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) or [0.0]
+    splits = [float("-inf"), *cuts, float("inf")]
+    marked = (Bucketizer(splits=splits, inputCol=order_col, outputCol="_bd")
+              .transform(df.withColumn("_f", F.when(flag, 1).otherwise(0).cast("bigint")))
+              .withColumn("_b", F.col("_bd").cast("int")).drop("_bd"))
     # per bucket: flagged rows, then exclusive cumulative offsets (one row per bucket)
     per_bucket = marked.groupBy("_b").agg(F.sum("_f").alias("_nb"))
     offsets = per_bucket.withColumn(
