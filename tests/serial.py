@@ -1,4 +1,4 @@
-"""One-at-a-time reference implementations of the change logs, in plain Python.
+"""One-at-a-time implementations of the change logs in plain Python, for comparison.
 
 Each walks its log in seq order and mutates dictionaries, exactly as a form handler
 would; the Spark operators must produce the same outcomes and final tables.
