@@ -243,3 +243,23 @@ def run_apply_account_changes(spark: SparkSession, path: str) -> DataFrame:
     new, out = apply_account_changes(t, load_log(spark, path, "account_changes"))
     return _write_and_return(spark, "account_changes",
                              {"users": new.users, "employees": new.employees}, out)
+
+
+# --- validation on its own --------------------------------------------------------------
+
+def validate_changes(table: str, batch: DataFrame) -> DataFrame:
+    """The batch with ``errors``: every failing field of each post, in form order.
+
+    ``table`` is 'buses', 'routes' or 'bookings' (ticket_commands rows asking to book,
+    where only a blank seat is an error here). Schedule posts are validated against the
+    bus and route tables inside :func:`apply_schedule_changes`.
+    """
+    if table == "buses":
+        errors = _text_errors(LENGTH_LIMITS["buses"], ["bus_name", "bus_type"], [])
+    elif table == "routes":
+        errors = _text_errors(LENGTH_LIMITS["routes"], ["source", "destination"], ["detail"])
+    elif table == "bookings":
+        errors = _errors((is_blank("seat_number"), "seat_number"))
+    else:
+        raise ValueError("table must be 'buses', 'routes' or 'bookings'")
+    return batch.withColumn("errors", errors)

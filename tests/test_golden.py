@@ -168,3 +168,28 @@ def test_cascade_reaches_both_employee_links(t, spark):
     assert sorted(r.schedule_id for r in new.schedules.collect()) == [1, 2, 5]
     assert sorted(r.ticket_id for r in new.tickets.collect()) == [1, 2, 3, 4]
     assert dict(rows(summary)) == {"employees": 1, "schedules": 2, "tickets": 4}
+
+
+def test_validation_lists_every_failing_field(spark):
+    from seatwise.operators.changes import validate_changes
+
+    # made-up form posts
+    posts = spark.createDataFrame(
+        [(1, "0", None), (2, " ", "x" * 51), (3, "Coach", "VIP")], "seq long, bus_name string, bus_type string")
+    got = {r.seq: list(r.errors) for r in validate_changes("buses", posts).collect()}
+    assert got == {1: ["bus_name", "bus_type"], 2: ["bus_type"], 3: []}
+
+
+def test_single_kind_wrappers(t, spark):
+    cmds = _commands(spark, [("set_status", 5, 3, "10D", None, "Confirmed"),
+                             ("delete", 8, 3, "99Z", None, None),
+                             ("cancel", 2, 1, "1B", 2, None)])
+    new, out = CM.set_ticket_status(t, cmds)
+    assert [(r.seq, r.outcome, r.new_status) for r in out.collect()] == [(1, "applied", "Confirmed")]
+    _, strict = CM.set_ticket_status(t, cmds, strict=True)
+    assert [(r.seq, r.outcome) for r in strict.collect()] == [(1, "invalid")]
+    new, out = CM.delete_tickets(t, cmds)
+    assert [r.outcome for r in out.collect()] == ["applied"]
+    assert new.tickets.where("ticket_id = 8").count() == 0
+    _, out = CM.cancel_tickets(t, cmds)
+    assert [r.outcome for r in out.collect()] == ["applied"]
