@@ -27,6 +27,8 @@ STATE_CONF = {
     # one shared memory bound for all state partitions of an executor
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "300",
+    # the checkpoint has the state; executors needn't keep their copies of every partition
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
