@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
+from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
@@ -25,16 +27,19 @@ from pyspark.sql import functions as F
 from seatwise.llm.storage import read_table, stored, text_or_empty
 
 GRID = 256             # grid steps in a window
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+PUNCTUATION = ".,;:!?*&%$#|"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "task int, nth long")
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that never joins words across white space.
+    """Token ids of whole texts for a tokenizer that ignores white space and letter case
+    and separates letters from punctuation.
 
-    Such a tokenizer gives a text the ids of its words one after another, so each
-    distinct word is tokenised once and remembered.
+    Such a tokenizer gives a text the ids of its words one after another, and a word
+    those of its letters and of the punctuation after them. Each distinct one is
+    tokenised once and remembered.
     """
 
     def __init__(self, path: str):
@@ -43,20 +48,38 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            core = word.rstrip(PUNCTUATION)
+            if core and core[-1].isalpha():
+                parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
+            else:
+                parts[word] = (word, "")
+        new = list({p for pair in parts.values() for p in pair}.difference(self.known))
+        coded = self.model.encode_batch(new, add_special_tokens=False)
+        self.known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        """Each text's ids as unsigned 32-bit numbers."""
         for text in texts:
             words = text.replace("\n", " ").replace("\t", " ").split(" ")
-            new = list(set(words).difference(self.known))
+            new = set(words).difference(self.known)
             if new:
                 if len(self.known) > CACHED_WORDS:
                     self.known.clear()
-                    new = list(set(words))
-                coded = self.model.encode_batch(new, add_special_tokens=False)
-                self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+                    new = set(words)
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer with what it remembers, kept by a worker from task to task."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
     """Every document cut into whole windows and a rest, with each piece's checksum.
 
@@ -64,7 +87,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, task = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
         for b in batches:
             rows = []
