@@ -101,16 +101,21 @@ def reply_parents(messages: DataFrame) -> DataFrame:
 
 
 def _thread_of(links: DataFrame) -> DataFrame:
-    """conversation_id (the first message) and depth for every message_id; each round
-    doubles how far up a message sees."""
+    """conversation_id (the first message) and depth for every message_id.
+
+    Each round doubles how far up a message sees, and takes only those that don't yet see
+    the first one."""
     seen = stored(links.select("message_id", F.coalesce("parent_id", "message_id").alias("up"),
-                               F.col("parent_id").isNotNull().cast("int").alias("depth")), "reply-threads")
-    while True:
-        above = seen.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        joined = stored(seen.join(above, "up"), "reply-threads")
-        seen = joined.select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
-        if joined.where("more > 0").isEmpty():
-            return seen.withColumnRenamed("up", "conversation_id")
+                               F.col("parent_id").isNotNull().cast("int").alias("depth"),
+                               F.col("parent_id").isNull().alias("done")), "reply-threads")
+    while not (climbing := seen.where("NOT done")).isEmpty():
+        above = seen.select(F.col("message_id").alias("up"), F.col("up").alias("next"),
+                            F.col("depth").alias("more"), F.col("done").alias("top"))
+        moved = climbing.join(above, "up").select("message_id", F.col("next").alias("up"),
+                                                  (F.col("depth") + F.col("more")).alias("depth"),
+                                                  F.col("top").alias("done"))
+        seen = stored(seen.where("done").unionByName(moved), "reply-threads")
+    return seen.select("message_id", F.col("up").alias("conversation_id"), "depth")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
