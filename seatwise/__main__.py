@@ -57,6 +57,10 @@ JOBS.update({
 })
 
 
+KEEPS_RUNS = {"nightly_refresh", "publish_monthly_reports", "stream_ticket_commands",
+              "stream_daily_bookings", "stream_seat_availability"}
+
+
 def runner(name: str):
     module, func = JOBS[name].split(":")
     return getattr(importlib.import_module(module), func)
@@ -71,8 +75,12 @@ def main(argv=None) -> int:
     run.add_argument("exports")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    run.add_argument("--run-dir", help="folder of the run: a stopped nightly refresh or stream "
+                     "resumes there, and reports replace earlier ones of their window")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    if args.cmd == "run" and args.run_dir and args.job not in KEEPS_RUNS:
+        parser.error(f"{args.job} has no run folder")
     if args.cmd == "list":
         print("\n".join(sorted(JOBS)))
         return 0
@@ -82,7 +90,7 @@ def main(argv=None) -> int:
 
     spark = (build_session(args.master) if args.master
              else SparkSession.builder.appName(f"seatwise-{args.job}").getOrCreate())
-    df = runner(args.job)(spark, args.exports)
+    df = runner(args.job)(spark, args.exports, **({"run_dir": args.run_dir} if args.run_dir else {}))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

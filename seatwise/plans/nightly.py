@@ -118,7 +118,8 @@ def nightly_refresh(spark: SparkSession, source: str, run: str, start=DEFAULT_ST
     return summary
 
 
-def run_nightly_refresh(spark: SparkSession, path: str) -> DataFrame:
+def run_nightly_refresh(spark: SparkSession, path: str, run_dir: Optional[str] = None) -> DataFrame:
+    """The refresh in a new folder, or resumed in that of an earlier run."""
     from seatwise.session import new_run_dir
 
-    return nightly_refresh(spark, path, new_run_dir(spark, "nightly"))
+    return nightly_refresh(spark, path, run_dir or new_run_dir(spark, "nightly"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import reports as R
@@ -38,10 +40,11 @@ def publish_monthly_reports(t: Tables, root: str, start=DEFAULT_START, end=DEFAU
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
-def run_publish_monthly_reports(spark: SparkSession, path: str) -> DataFrame:
+def run_publish_monthly_reports(spark: SparkSession, path: str, run_dir: Optional[str] = None) -> DataFrame:
+    """The reports in a new folder, or in one where earlier reports of the window are replaced."""
     from seatwise.session import new_run_dir
 
-    return publish_monthly_reports(load_tables(spark, path), new_run_dir(spark, "reports"))
+    return publish_monthly_reports(load_tables(spark, path), run_dir or new_run_dir(spark, "reports"))
 
 
 PUBLISH_MONTHLY_REPORTS_SQL = f"""

@@ -47,3 +47,13 @@ def test_nightly_refresh_resumes_to_the_same_result(spark, scratch_dir):
     for log, _ in NR.LOG_ORDER:
         n = con.execute(f"SELECT count(DISTINCT seq) FROM {log}").fetchone()[0]
         assert sum(r[2] for r in got if r[0] == log) == n
+
+
+def test_public_runner_resumes_a_stopped_run(spark, scratch_dir):
+    path = sf_dir("odd")
+    run = os.path.join(scratch_dir, f"nightly-{uuid.uuid4().hex[:8]}")
+    with pytest.raises(NR.StageStopped):
+        NR.nightly_refresh(spark, path, run, stop_after="bus_changes")
+    written = os.path.getmtime(f"{run}/bus_changes/outcomes/_SUCCESS")
+    assert NR.run_nightly_refresh(spark, path, run_dir=run).count() > 0
+    assert os.path.getmtime(f"{run}/bus_changes/outcomes/_SUCCESS") == written
