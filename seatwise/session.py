@@ -29,12 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write snapshots, outcome tables and streaming checkpoints below it. When the
     session names none, the session's warehouse folder is used and recorded as the
-    checkpoint folder, so later checkpoints land there too.
+    checkpoint folder, so later checkpoints land there too. On a cluster that folder must
+    not be on one machine's disk.
     """
     sc = spark.sparkContext
     cp = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not cp:
         base = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and base.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         cp = f"{base.rstrip('/')}/seatwise-checkpoints"
         sc.setCheckpointDir(cp)
     return cp.rstrip("/")
