@@ -170,8 +170,8 @@ def status_label(status: ColumnOrName, view: str) -> Column:
 
 _INT_PREFIX = r"^\s*([+-]?[0-9]+)"
 _DEC_PREFIX = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def int_prefix(c: ColumnOrName, null_stays_null: bool = True) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.expressions import (
     clock_seconds, decimal_prefix, int_prefix, is_blank, strict_date,
 )
+from seatwise.operators.groups import decided
 from seatwise.operators.ids import high_water, running_count
 from seatwise.sources.tables import LENGTH_LIMITS, Tables, load_log, load_tables
 
@@ -57,6 +58,7 @@ def _upsert(snapshot: DataFrame, key: str, posts: DataFrame, value_cols: list[st
                .otherwise(F.lit("not_found")))
     p = p.withColumn("outcome", outcome).withColumn(
         "out_id", F.when(F.col("_insert"), F.col("_new_id")).otherwise(F.col("target")))
+    p = decided(p)
     writes = p.where(F.col("outcome") == "applied").select(
         F.col("out_id").alias(key), "seq", *value_cols)
     base = snapshot.select(key, F.lit(None).cast("bigint").alias("seq"), *value_cols)
@@ -102,7 +104,7 @@ def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFra
         strict_date("date_travel").alias("date_travel"),
         clock_seconds("departure_time").alias("departure_time"),
         clock_seconds("arrival_time").alias("arrival_time"),
-        decimal_prefix("price", 2, 12, null_stays_null=False).alias("price12"),
+        decimal_prefix("price", 10, 38, null_stays_null=False).alias("price_sent"),
     )
     buses = t.buses.select("bus_id").distinct().withColumn("_bus_ok", F.lit(True))
     routes = t.routes.select("route_id").distinct().withColumn("_route_ok", F.lit(True))
@@ -113,10 +115,10 @@ def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFra
         (F.col("date_travel").isNull(), "date_travel"),
         (F.col("departure_time").isNull(), "departure_time"),
         (F.col("arrival_time").isNull(), "arrival_time"),
-        (~(F.col("price12") > 0) | F.col("price12").try_cast("decimal(10,2)").isNull(), "price"),
+        (~(F.col("price_sent") > 0) | F.col("price_sent").try_cast("decimal(10,2)").isNull(), "price"),
     )
     p = typed.withColumn("errors", errors).withColumn(
-        "price", F.col("price12").try_cast("decimal(10,2)"))
+        "price", F.col("price_sent").try_cast("decimal(10,2)"))
     value_cols = ["bus_id", "route_id", "date_travel", "departure_time", "arrival_time", "price"]
     new, out = _upsert(t.schedules, "schedule_id", p, value_cols, F.size("errors") == 0)
     # inserts record the acting employee; updates keep the stored employee_id
@@ -174,6 +176,7 @@ def apply_account_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFram
         reg = reg.withColumn("outcome", F.when(F.col("_invalid"), F.lit("invalid"))
                              .when(ok, F.lit("applied")).otherwise(F.lit("duplicate"))) \
                  .withColumn("account_id", F.when(ok, F.lit(hw) + F.col("_n")))
+        reg = decided(reg)
         # profile edits: the account exists in the snapshot or was registered earlier
         prof = mine.where(F.col("kind") == "profile")
         ids = snap.select(F.col(key).alias("account_id")).distinct().withColumn("_known", F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.expressions import STATUSES, as_date, is_paid, status_is
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import TABLE_NAMES, Tables
 
 DEFAULT_AS_OF = "2025-06-15 12:00:00"
 DEFAULT_START = "2025-06-01"
@@ -106,3 +106,12 @@ def with_ids(ids: Optional[DataFrame], df: DataFrame, key: str) -> DataFrame:
     if ids is None:
         return df
     return df.join(ids.select(key), key, "left_semi")
+
+
+def only(t: Tables, ids: Optional[DataFrame], key: str) -> Tables:
+    """The tables with just the rows of the keys in ``ids``, cut before any join or
+    aggregate; everything when None."""
+    if ids is None:
+        return t
+    return t.with_(**{name: with_ids(ids, t.get(name), key) for name in TABLE_NAMES
+                      if key in t.get(name).columns})

@@ -1,4 +1,4 @@
-"""Joining groups of rows that have something in common."""
+"""Deciding a batch once, and joining groups of rows that have something in common."""
 
 from __future__ import annotations
 
@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from seatwise.session import shared_dir
 
 
+def decided(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept below the shared checkpoint folder, for a batch whose
+    outcomes and new rows are both read from it."""
+    shared_dir(df.sparkSession)  # records where checkpoints go
+    return df.checkpoint()
+
+
 def united(links: DataFrame, key: str, member: str) -> DataFrame:
     """``member`` and ``root``: members that share a ``key``, directly or through others,
     get the same root, the smallest of them. Each round is checkpointed."""
-    shared_dir(links.sparkSession)  # records where checkpoints go
-    now = links.select(key, member).distinct().withColumn("root", F.col(member)).checkpoint()
+    now = decided(links.select(key, member).distinct().withColumn("root", F.col(member)))
     total = None
     while True:
         reached = now.agg(F.sum(F.col("root").cast("decimal(20,0)"))).first()[0]
@@ -21,4 +27,4 @@ def united(links: DataFrame, key: str, member: str) -> DataFrame:
         total = reached
         by_key = now.groupBy(key).agg(F.min("root").alias("low"))
         by_member = now.join(by_key, key).groupBy(member).agg(F.min("low").alias("root"))
-        now = now.select(key, member).join(by_member, member).checkpoint()
+        now = decided(now.select(key, member).join(by_member, member))

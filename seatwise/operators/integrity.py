@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.expressions import is_active
+from seatwise.operators.common import with_ids
 from seatwise.sources.tables import (
     LENGTH_LIMITS, NULLABLE, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES, Tables, load_tables,
 )
@@ -125,14 +126,18 @@ def _children(t: Tables, child: str) -> DataFrame:
         else t.get(child)
 
 
-def dependent_counts(t: Tables) -> DataFrame:
+def dependent_counts(t: Tables, table: str | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Per parent row and child link, the number of distinct child rows (0 when none).
-    Cancelled tickets count."""
+    Cancelled tickets count. ``table`` asks for one parent table, ``ids`` for these of its
+    keys only."""
     out = None
     for parent, child, column in PARENT_LINKS:
+        if table not in (None, parent):
+            continue
         pk = PRIMARY_KEYS[parent]
-        n = _children(t, child).groupBy(F.col(column).alias(pk)).agg(F.count(F.lit(1)).alias("n"))
-        part = (t.get(parent).select(pk).distinct().join(n, pk, "left")
+        children = _children(t, child).withColumnRenamed(column, pk)
+        n = with_ids(ids, children, pk).groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
+        part = (with_ids(ids, t.get(parent), pk).select(pk).distinct().join(n, pk, "left")
                 .select(F.lit(parent).alias("parent_table"), F.col(pk).alias("parent_id"),
                         F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                         F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))

@@ -21,10 +21,11 @@ def list_dimension(t: Tables, table: str) -> DataFrame:
 
 
 def distinct_places(t: Tables, side: str = "source") -> DataFrame:
-    """Distinct departure (``source``) or arrival (``destination``) places, compared exactly."""
+    """Distinct departure (``source``) or arrival (``destination``) places in order, compared
+    exactly."""
     if side not in ("source", "destination"):
         raise ValueError("side must be 'source' or 'destination'")
-    return t.routes.select(F.col(side).alias("place")).distinct()
+    return t.routes.select(F.col(side).alias("place")).distinct().orderBy("place")
 
 
 def newest_routes(t: Tables, k: int = 6) -> DataFrame:

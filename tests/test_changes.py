@@ -1,9 +1,10 @@
 """Change batches against a one-at-a-time Python walk of the same log."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.operators import changes as CH
-from seatwise.sources.tables import LENGTH_LIMITS, load_log, load_tables
+from seatwise.sources.tables import LENGTH_LIMITS, SCHEMAS, load_log, load_tables
 from tests import serial as S
 from tests.compare import norm
 from tests.conftest import sf_dir
@@ -149,3 +150,17 @@ def test_account_changes_equal_serial_walk(spark, folder):
     assert got == want
     for role, df, key in (("user", new.users, "user_id"), ("employee", new.employees, "employee_id")):
         assert _table(df, key) == tables[role]
+
+
+def test_line_ends_and_small_prices(spark):
+    from seatwise.functions.expressions import clock_seconds, strict_date
+    from seatwise.operators.seats import grid_index
+
+    row = spark.createDataFrame([("2025-06-01\n", "08:00\n", "1A\n")], "d string, t string, s string").select(
+        strict_date("d"), clock_seconds("t"), grid_index(F.col("s"))).first()
+    assert tuple(row) == (None, None, None)
+    t = load_tables(spark, sf_dir("odd"))
+    ids = (t.buses.first()["bus_id"], t.routes.first()["route_id"])
+    post = spark.createDataFrame([(1, None, "", str(ids[0]), str(ids[1]), 1, "2025-06-01", "08:00", "09:00", "0.004")],
+                                 SCHEMAS["schedule_changes"])
+    assert CH.apply_schedule_changes(t, post)[1].first()["outcome"] == "applied"
