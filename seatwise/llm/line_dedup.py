@@ -51,11 +51,13 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Take in a batch: one row per document and line key (repeats count once)."""
-        fresh = lines.select(*KEY, *ROW).distinct()
+        # counted first, so that a very common line is one row when it meets the runs
+        fresh = (lines.select(*KEY, *ROW).distinct().groupBy(*KEY)
+                 .agg(F.count(F.lit(1)).alias("n_docs")))
         if self.levels:
             settled = self._union(self._all()).where(F.col("n_docs") >= self.min_docs)
             fresh = fresh.join(settled.select(*KEY).hint("merge"), KEY, "left_anti")
-        self._place(self._run(fresh.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"))), 0)
+        self._place(self._run(fresh), 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
         while len(self.levels) <= level:
