@@ -43,6 +43,7 @@ JOBS = {
         "changes": ["apply_bus_changes", "apply_route_changes", "apply_schedule_changes",
                     "apply_account_changes"],
         "commands": ["replay_ticket_commands", "book_seats", "set_ticket_status_strict"],
+        "anomalies": ["issue_lag_per_employee", "route_fare_changes"],
         "models": ["cancellation_model", "route_recommender_cf", "demand_forecast"],
     }.items()
     for name in names
