@@ -2,7 +2,10 @@
 
 Each tree halves the vectors again and again along random directions. Vectors close to a
 cut go to both sides, so neighbours are rarely torn apart, and the trees make up for each
-other. Vectors are compared by cosine within the leaves only; linked ones are united.
+other. How close is set by how far apart linked vectors can be. Where the vectors are so
+dense that this would put a large part of them on both sides, they are not cut: a group of
+near vectors stays whole however large it is. Vectors are compared by cosine within the
+leaves only; linked ones are united.
 
 The cuts are fitted on a bounded sample, but every vector is put into every tree. Equal
 vectors travel as one with their number.
@@ -24,13 +27,20 @@ from seatwise.llm.storage import read_table, stored
 LEAF_ROWS = 512
 HOT_LEAF = 8192
 BLOCK = 512
+PAIRS = 4_000_000      # bounds the pairs, times their leaves, looked at in one step
+MOST_ON_BOTH_SIDES = 1 / 3
 KEY = ["k1", "k2"]
 
 
 class Forest:
-    """Cuts of all trees: a direction per tree and level, a threshold per node."""
+    """Cuts of all trees: a direction per tree and level, a threshold per node.
 
-    def __init__(self, sample: np.ndarray, n: int, trees: int, overlap: float, seed: int = 11):
+    ``reach`` is the largest distance of two linked vectors. Along a random direction they
+    differ by a normal variable of that deviation at most, and only those that differ by
+    two margins can be torn apart.
+    """
+
+    def __init__(self, sample: np.ndarray, n: int, trees: int, overlap: float, reach: float, seed: int = 11):
         random = np.random.default_rng(seed)
         self.trees = trees
         self.depth = max(0, int(np.ceil(np.log2(max(1, n) / LEAF_ROWS))))
@@ -46,7 +56,10 @@ class Forest:
                     if len(inside) < 16:  # too few sampled rows: cut where all are halved
                         inside = along
                     self.cut[t, node] = np.median(inside)
-                    self.margin[t, node] = np.quantile(np.abs(inside - self.cut[t, node]), overlap)
+                    away = np.abs(inside - self.cut[t, node])
+                    self.margin[t, node] = max(np.quantile(away, overlap), reach / 2)
+                    if np.mean(away < self.margin[t, node]) > MOST_ON_BOTH_SIDES:
+                        self.cut[t, node] = np.inf  # all go left, to be cut along another direction
                 at = 2 * at + (along >= self.cut[t, at])
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +95,13 @@ def _links_in_leaf(unit: np.ndarray, part: np.ndarray, whole: bool, code: int, o
     filed = of * span + leaf
     first = np.searchsorted(of, np.arange(len(unit)))
     earlier = np.searchsorted(filed, np.arange(len(unit)) * span + code) - first
-    for start in range(0, len(unit), BLOCK):
-        i, j = np.nonzero(unit[start:start + BLOCK] @ unit[start:].T >= threshold)
+    lead = leaf[first]
+    block = min(BLOCK, max(1, PAIRS // (len(unit) * (1 + int(earlier.max())))))
+    for start in range(0, len(unit), block):
+        near = unit[start:start + block] @ unit[start:].T >= threshold
+        ahead = lead[start:start + block, None]
+        near &= (ahead != lead[start:]) | (ahead == code)  # most pairs of a large group met in the first tree
+        i, j = np.nonzero(near)
         i, j = i + start, j + start
         new = (j > i) & ((part[i] == part[j]) == whole)
         i, j = i[new], j[new]
@@ -106,8 +124,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, trees: int = 10, o
     are NULL, empty, zero or hold a NULL or non-finite number link with nothing. Shorter
     vectors count as ending in zeros. Repeated rows are vectors of their own.
 
-    ``overlap`` is the share of a node's vectors on each side of a cut that go to both
-    sides; ``sample_rows`` bounds the rows on which the cuts are fitted.
+    ``overlap`` is the least share of a node's vectors on each side of a cut that go to
+    both sides; ``sample_rows`` bounds the rows on which the cuts are fitted.
     """
     e = F.col("embedding")
     sound = F.coalesce(e.isNotNull() & ~F.exists(e, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -119,7 +137,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, trees: int = 10, o
         F.first("embedding").alias("embedding")), "forest-vectors")
     n, size = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = distinct.orderBy(F.xxhash64("node")).limit(sample_rows).select("embedding").toPandas()
-    forest = Forest(_unit(sample["embedding"], size), n, trees, overlap)
+    forest = Forest(_unit(sample["embedding"], size), n, trees, overlap, max(0.0, 2 - 2 * threshold) ** 0.5)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -52,6 +52,20 @@ def test_links_match_comparing_all(spark, monkeypatch, leaf, hot):
         assert np.mean([got[i] == want[i] for i in want]) > 0.99
 
 
+def test_large_group_of_distinct_near_vectors_stays_linked(spark):
+    """A third of the vectors are near each other, about half of their pairs linked."""
+    r = np.random.default_rng(8)
+    x = r.standard_normal((18000, 64))
+    x[:6000] = x[0] + 0.23 * r.standard_normal((6000, 64))
+    vectors = {i: v.astype(np.float32).tolist() for i, v in enumerate(x)}
+    docs = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], SCHEMA)
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors(docs).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = [int((unit[k:k + 1000] @ unit.T >= 0.95).sum()) - 1000 for k in range(0, 18000, 1000)]
+    assert sum(want) > 6000 * 1000
+    assert 0.99 * sum(want) <= sum(got.values()) <= 1.0001 * sum(want)
+
+
 def test_recall_on_the_embeddings_table(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
     want = all_pairs({r["vec_id"]: r["embedding"] for r in docs.collect()}, 0.95)
