@@ -37,9 +37,9 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that ignores white space and letter case
     and separates letters from punctuation.
 
-    Such a tokenizer gives a text the ids of its words one after another, and a word
-    those of its letters and of the punctuation after them. Each distinct one is
-    tokenised once and remembered.
+    Such a tokenizer gives a text the ids of its words one after another, and a word that
+    ends in an ASCII letter those of its letters and of the punctuation after them. Each
+    distinct one is tokenised once and remembered.
     """
 
     def __init__(self, path: str):
@@ -52,7 +52,8 @@ class WordTokenizer:
         parts = {}
         for word in words:
             core = word.rstrip(PUNCTUATION)
-            if core and core[-1].isalpha():
+            # normalisation can end other letters in a combining mark, which joins the punctuation
+            if core and core[-1].isascii() and core[-1].isalpha():
                 parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
             else:
                 parts[word] = (word, "")

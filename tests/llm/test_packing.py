@@ -35,7 +35,8 @@ def test_plan_places_every_piece_once_with_little_padding():
 
 def test_sequences_give_back_every_token(spark):
     texts = odd_texts() + ["I'm    sure it's 42,000\r\nbaht\x0b!", "ÉTÉ, Ötzi's... ΟΔΟΣ; a7! $$$",
-                           "he'll.　x́, DON'T 's, x|y| é. <|endoftext|>, İstanbul!"]
+                           "he'll.　x́, DON'T 's, x|y| é. <|endoftext|>, İstanbul!",
+                           "\u0986\u09b7\u09be\u09df, \u09aa\u09be\u09b9\u09be\u09dc. \u0917\u095c! AL\u0130, \u0130."]
     model = Tokenizer.from_file(TOKENIZER)
     docs = frame(spark, texts).selectExpr("*", "1 AS length", "2 AS task", "3 AS start")
     pieces, sequences = defaultdict(list), defaultdict(list)
