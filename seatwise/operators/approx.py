@@ -17,7 +17,7 @@ from seatwise.sources.tables import Tables, load_tables
 QUANTILE_ACCURACY = 2000
 # Relative standard deviation of the distinct-count sketches.
 PASSENGER_RSD = 0.01
-TICKET_RSD = 0.02
+TICKET_RSD = 0.005
 # Below this estimate a route's passengers are counted exactly.
 EXACT_BELOW = 200
 
@@ -55,7 +55,7 @@ def approx_passengers_per_route(t: Tables) -> DataFrame:
 
 def approx_top_routes(t: Tables, k: int = 20) -> DataFrame:
     """The k routes with the most distinct tickets by a HyperLogLog++ estimate per route
-    (2% standard error of the route's count, well inside 1% of all tickets)."""
+    (0.5% standard error of the route's count, well inside 1% of all tickets)."""
     est = _route_tickets(t).groupBy("route_id").agg(
         F.approx_count_distinct("ticket_id", TICKET_RSD).alias("est_count"))
     return top_k(est, [F.desc("est_count"), F.asc("route_id")], k).select(

@@ -1,5 +1,7 @@
 """Approximate route statistics checked against exact counts with the stated bounds."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from seatwise.operators import approx as AP
@@ -61,3 +63,12 @@ def test_top_routes_bounds(spark, folder):
     for rid, n in true.items():
         if n > kth + 0.02 * total:
             assert rid in listed
+
+
+def test_top_routes_estimates_hold_for_a_third_of_all_tickets(spark):
+    """1% of all tickets is 3% of a route that has a third of them."""
+    tickets = spark.range(800_000).selectExpr("id AS ticket_id", "id AS user_id", "id % 40 AS schedule_id")
+    schedules = spark.range(40).selectExpr("id AS schedule_id", "id AS route_id")
+    rows = AP.approx_top_routes(SimpleNamespace(tickets=tickets, schedules=schedules), 40).collect()
+    assert len(rows) == 40
+    assert max(abs(r.est_count - 20_000) for r in rows) <= 0.03 * 20_000
