@@ -49,6 +49,17 @@ def is_blank(c: ColumnOrName) -> Column:
     return c.isNull() | (c == F.lit("")) | (c == F.lit("0"))
 
 
+def folded_place(c: ColumnOrName) -> Column:
+    """A place or other name in lower case and without spaces around it."""
+    return F.trim(F.lower(col(c)))
+
+
+def collated(c: ColumnOrName, collation: str | None) -> Column:
+    """Text that compares by a Spark collation, such as ``UNICODE_CI_AI_RTRIM``, which
+    ignores case, accents and trailing spaces; exactly when None."""
+    return F.collate(col(c), collation) if collation else col(c)
+
+
 def is_paid(status: ColumnOrName = "status") -> Column:
     """Paid: status exactly 'confirmed' or 'issued'. NULL status is not paid."""
     return F.coalesce(col(status).isin(*PAID_STATUSES), F.lit(False))

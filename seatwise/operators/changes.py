@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.expressions import (
-    clock_seconds, decimal_prefix, int_prefix, is_blank, strict_date,
+    clock_seconds, collated, decimal_prefix, int_prefix, is_blank, strict_date,
 )
 from seatwise.operators.groups import decided
 from seatwise.operators.ids import high_water, running_count
-from seatwise.sources.tables import LENGTH_LIMITS, Tables, load_log, load_tables
+from seatwise.sources.tables import LENGTH_LIMITS, PRIMARY_KEYS, Tables, load_log, load_tables
 
 OUTCOME_COLUMNS = ["seq", "outcome"]
 
@@ -38,12 +38,12 @@ def _text_errors(limits: dict[str, int], required: list[str], optional: list[str
     return _errors(*checks)
 
 
-def _upsert(snapshot: DataFrame, key: str, posts: DataFrame, value_cols: list[str],
+def _upsert(t: Tables, name: str, posts: DataFrame, value_cols: list[str],
             valid: Column) -> tuple[DataFrame, DataFrame]:
     """Serial insert-or-update of ``posts`` (with ``seq``, ``target`` = parsed id and the
-    value columns) against ``snapshot``. Returns the new table and per-post
+    value columns) against one table. Returns the new table and per-post
     ``(seq, new_or_target_id, outcome, valid, is_insert)``."""
-    hw = high_water(snapshot, key)
+    snapshot, key, hw = t.get(name), PRIMARY_KEYS[name], high_water(t, name)
     p = posts.withColumn("_valid", valid).withColumn("_insert", ~(F.col("target") > 0))
     applied_insert = F.col("_valid") & F.col("_insert")
     p = running_count(p, applied_insert, "seq", "_ins_upto")
@@ -76,7 +76,7 @@ def apply_bus_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]:
     errors = _text_errors(lim, ["bus_name", "bus_type"], [])
     p = posts.select("seq", int_prefix("bus_id", null_stays_null=False).alias("target"),
                      "bus_name", "bus_type", errors.alias("errors"))
-    new, out = _upsert(t.buses, "bus_id", p, ["bus_name", "bus_type"], F.size("errors") == 0)
+    new, out = _upsert(t, "buses", p, ["bus_name", "bus_type"], F.size("errors") == 0)
     return t.with_(buses=new), out.select("seq", F.col("out_id").alias("bus_id"), "outcome", "errors")
 
 
@@ -87,7 +87,7 @@ def apply_route_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]
     errors = _text_errors(lim, ["source", "destination"], ["detail"])
     p = posts.select("seq", int_prefix("route_id", null_stays_null=False).alias("target"),
                      "source", "destination", "detail", errors.alias("errors"))
-    new, out = _upsert(t.routes, "route_id", p, ["source", "destination", "detail"],
+    new, out = _upsert(t, "routes", p, ["source", "destination", "detail"],
                        F.size("errors") == 0)
     return t.with_(routes=new), out.select("seq", F.col("out_id").alias("route_id"), "outcome",
                                            "errors")
@@ -120,7 +120,7 @@ def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFra
     p = typed.withColumn("errors", errors).withColumn(
         "price", F.col("price_sent").try_cast("decimal(10,2)"))
     value_cols = ["bus_id", "route_id", "date_travel", "departure_time", "arrival_time", "price"]
-    new, out = _upsert(t.schedules, "schedule_id", p, value_cols, F.size("errors") == 0)
+    new, out = _upsert(t, "schedules", p, value_cols, F.size("errors") == 0)
     # inserts record the acting employee; updates keep the stored employee_id
     stored_emp = t.schedules.select("schedule_id", F.col("employee_id").alias("_stored_emp"))
     first_emp = (out.where(F.col("_insert") & (F.col("outcome") == "applied"))
@@ -140,11 +140,12 @@ def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFra
 ROLE_TABLES = {"user": ("users", "user_id"), "employee": ("employees", "employee_id")}
 
 
-def apply_account_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]:
+def apply_account_changes(t: Tables, posts: DataFrame, collation: str | None = None) -> tuple[Tables, DataFrame]:
     """Registrations and profile edits of passengers (role 'user') and staff (role
     'employee') in seq order. A username already in that table, or registered at a lower
-    seq, is refused as 'duplicate'. Profile edits overwrite names and phone only."""
-    lim = LENGTH_LIMITS["users"]
+    seq, is refused as 'duplicate'; usernames are compared exactly unless a ``collation`` is
+    named. Profile edits overwrite names and phone only."""
+    lim, name = LENGTH_LIMITS["users"], collated("username", collation)
 
     def too_long(c: str, n: int) -> Column:
         return F.coalesce(F.char_length(c) > n, F.lit(False))
@@ -163,14 +164,15 @@ def apply_account_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFram
     known_kind = F.col("kind").isin("register", "profile")
     for role, (table, key) in ROLE_TABLES.items():
         snap = t.get(table)
-        hw = high_water(snap, key)
+        hw = high_water(t, table)
         mine = posts.where(known_role & known_kind & (F.col("role") == role))
         # registrations: first valid one per new username wins, in seq order
-        reg = mine.where(F.col("kind") == "register").withColumn("_invalid", reg_invalid)
-        taken = snap.select("username").distinct().withColumn("_taken", F.lit(True))
-        first = (reg.where(~F.col("_invalid")).groupBy("username")
+        reg = mine.where(F.col("kind") == "register").withColumn("_invalid", reg_invalid) \
+            .withColumn("_name", name)
+        taken = snap.select(name.alias("_name")).distinct().withColumn("_taken", F.lit(True))
+        first = (reg.where(~F.col("_invalid")).groupBy("_name")
                  .agg(F.min("seq").alias("_first_seq")))
-        reg = reg.join(taken, "username", "left").join(first, "username", "left")
+        reg = reg.join(taken, "_name", "left").join(first, "_name", "left").drop("_name")
         ok = ~F.col("_invalid") & F.col("_taken").isNull() & (F.col("seq") == F.col("_first_seq"))
         reg = running_count(reg, ok, "seq", "_n")
         reg = reg.withColumn("outcome", F.when(F.col("_invalid"), F.lit("invalid"))

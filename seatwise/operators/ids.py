@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.sources.tables import Tables
+
 TARGET_BUCKETS = 256
 
 
@@ -51,7 +53,7 @@ def assign_ids(df: DataFrame, flag: Column, high_water: Column | int, order_col:
     return counted.withColumn(out, F.when(flag, hw.cast("bigint") + F.col("_n"))).drop("_n")
 
 
-def high_water(df: DataFrame, key: str) -> int:
-    """Highest id of a table (0 when empty); one small aggregate."""
-    v = df.agg(F.max(key)).first()[0]
-    return int(v) if v is not None else 0
+def high_water(t: Tables, name: str) -> int:
+    """Highest id that a table has or had (0 when it never had any); one small aggregate."""
+    v = t.ids_given(name).where(F.col("table_name") == name).first()
+    return int(v["id"]) if v and v["id"] is not None else 0

@@ -7,10 +7,10 @@ still has children. Both delete semantics are here: guarded (restrict) and casca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.expressions import is_active
+from seatwise.functions.expressions import is_active, is_paid
 from seatwise.operators.common import with_ids
 from seatwise.sources.tables import (
     LENGTH_LIMITS, NULLABLE, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES, Tables, load_tables,
@@ -172,7 +172,7 @@ def apply_guarded_delete(t: Tables, table: str, ids: DataFrame) -> tuple[Tables,
     outcomes = guarded_delete(t, table, ids)
     pk = PRIMARY_KEYS[table]
     gone = outcomes.where(F.col("outcome") == "applied").select(F.col("id").alias(pk))
-    return t.with_(**{table: t.get(table).join(gone, pk, "left_anti")}), outcomes
+    return t.after_delete(**{table: t.get(table).join(gone, pk, "left_anti")}), outcomes
 
 
 def guarded_delete_all(t: Tables) -> DataFrame:
@@ -184,31 +184,67 @@ def guarded_delete_all(t: Tables) -> DataFrame:
     return out
 
 
-def cascade_delete(t: Tables, employees: DataFrame) -> tuple[Tables, DataFrame]:
-    """The schema's ON DELETE CASCADE for the given employees: their schedules, tickets
-    on those schedules, and tickets carrying their id. Returns the new snapshot and
-    ``(table_name, rows_removed)`` counted over distinct rows."""
-    gone_emp = employees.select("employee_id").distinct()
-    gone_sched = t.schedules.join(gone_emp, "employee_id", "left_semi").select("schedule_id")
-    tk = t.distinct_tickets()
-    keep_tk = tk.join(gone_sched, "schedule_id", "left_anti").join(gone_emp, "employee_id", "left_anti")
-    new = t.with_(
-        employees=t.employees.join(gone_emp, "employee_id", "left_anti"),
-        schedules=t.schedules.join(gone_emp, "employee_id", "left_anti"),
-        tickets=keep_tk,
-        clean=True,
-    )
-    removed_tk = tk.join(gone_sched, "schedule_id", "left_semi").unionByName(
-        tk.join(gone_emp, "employee_id", "left_semi")).select("ticket_id").distinct()
-
-    def n(df, name):
-        return df.agg(F.count(F.lit(1)).alias("rows_removed")).select(
-            F.lit(name).alias("table_name"), "rows_removed")
-
-    summary = (n(t.employees.distinct().join(gone_emp, "employee_id", "left_semi"), "employees")
-               .unionByName(n(t.schedules.distinct().join(gone_emp, "employee_id", "left_semi"), "schedules"))
-               .unionByName(n(removed_tk, "tickets")))
-    return new, summary
+def cascade_delete(t: Tables, ids: DataFrame, table: str = "employees") -> tuple[Tables, DataFrame]:
+    """The schema's ON DELETE CASCADE for rows of one parent table, given by their ids.
+
+    Schedules of a deleted bus, route or employee go, and with every deleted schedule its
+    tickets; so do tickets that carry a deleted user's or employee's id. Returns the new
+    snapshot and ``(table_name, rows_removed)`` for the tables that can lose rows, counted
+    over distinct rows."""
+    pk = PRIMARY_KEYS[table]
+    gone = ids.select(pk).distinct()
+    removed, kept = {}, {}
+    for name in dict.fromkeys((table, "schedules", "tickets")):
+        rows = t.distinct_tickets() if name == "tickets" else t.get(name).distinct()
+        marks = [gone] if pk in rows.columns else []
+        if name == "tickets" and "schedules" in removed and table != "schedules":
+            marks.append(removed["schedules"].select("schedule_id"))
+        if marks:
+            kept[name], hit = rows, None
+            for m in marks:
+                kept[name] = kept[name].join(m, m.columns, "left_anti")
+                part = rows.join(m, m.columns, "left_semi")
+                hit = part if hit is None else hit.unionByName(part)
+            removed[name] = hit.distinct() if len(marks) > 1 else hit
+    summary = None
+    for name, rows in removed.items():
+        n = rows.agg(F.count(F.lit(1)).alias("rows_removed")).select(F.lit(name).alias("table_name"), "rows_removed")
+        summary = n if summary is None else summary.unionByName(n)
+    return t.after_delete(**kept, clean=True), summary
+
+
+def cascade_delete_impact(t: Tables) -> DataFrame:
+    """What deleting each bus, route, employee, user or schedule alone would remove.
+
+    Every schedule and every ticket names the rows whose deletion would take it along, each
+    once, and the names are counted; no path is followed twice. ``revenue_removed`` is the
+    current fare of the removed paid tickets."""
+    def named(*parents: tuple[str, str]) -> Column:
+        return F.array_distinct(F.array(*(F.struct(F.lit(name).alias("table_name"), F.col(c).alias("id"))
+                                          for name, c in parents)))
+
+    def counted(rows: DataFrame, parents: Column, row: int, schedules: int, tickets: int, revenue: Column) -> DataFrame:
+        return rows.select(F.explode(parents).alias("p"), F.lit(row).alias("n"), F.lit(schedules).alias("schedules"),
+                           F.lit(tickets).alias("tickets"), revenue.alias("revenue"))
+
+    nothing = F.lit(0).cast("decimal(10,2)")
+    parts = [counted(t.get(name).select(PRIMARY_KEYS[name]).distinct(), named((name, PRIMARY_KEYS[name])), 1, 0, 0, nothing)
+             for name in ("buses", "routes", "employees", "users", "schedules")]
+    schedules = t.schedules.select("schedule_id", "bus_id", "route_id", F.col("employee_id").alias("creator_id"), "price")
+    parts.append(counted(schedules, named(("buses", "bus_id"), ("routes", "route_id"), ("employees", "creator_id")),
+                         0, 1, 0, nothing))
+    tickets = t.distinct_tickets("user_id", "schedule_id", "employee_id", "status").join(schedules, "schedule_id", "left")
+    parts.append(counted(
+        tickets, named(("users", "user_id"), ("employees", "employee_id"), ("schedules", "schedule_id"), ("buses", "bus_id"),
+                       ("routes", "route_id"), ("employees", "creator_id")),
+        0, 0, 1, F.when(is_paid("status"), F.coalesce("price", nothing)).otherwise(nothing)))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return (every.groupBy("p.table_name", "p.id")
+            .agg(F.max("n").alias("n"), F.sum("schedules").alias("schedules_removed"),
+                 F.sum("tickets").alias("tickets_removed"), F.sum("revenue").cast("decimal(20,2)").alias("revenue_removed"))
+            .where("n = 1").drop("n"))
 
 
 def blank_phone_employees(t: Tables) -> DataFrame:
@@ -230,6 +266,10 @@ def run_guarded_delete(spark: SparkSession, path: str) -> DataFrame:
     return guarded_delete_all(load_tables(spark, path))
 
 
+def run_cascade_delete_impact(spark: SparkSession, path: str) -> DataFrame:
+    return cascade_delete_impact(load_tables(spark, path))
+
+
 def run_cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     """Cascade-delete staff with an empty phone and write the new snapshot."""
     from seatwise.session import new_run_dir
@@ -305,3 +345,29 @@ UNION ALL SELECT 'tickets',
   (SELECT count(DISTINCT ticket_id) FROM tickets
    WHERE schedule_id IN (SELECT * FROM s) OR employee_id IN (SELECT * FROM e))
 """
+
+CASCADE_DELETE_IMPACT_SQL = """
+WITH tk AS (SELECT DISTINCT * FROM tickets),
+hit AS (
+  SELECT 'buses' AS table_name, s.bus_id AS id, tk.ticket_id FROM tk JOIN schedules s USING (schedule_id)
+  UNION SELECT 'routes', s.route_id, tk.ticket_id FROM tk JOIN schedules s USING (schedule_id)
+  UNION SELECT 'employees', s.employee_id, tk.ticket_id FROM tk JOIN schedules s USING (schedule_id)
+  UNION SELECT 'employees', employee_id, ticket_id FROM tk
+  UNION SELECT 'users', user_id, ticket_id FROM tk
+  UNION SELECT 'schedules', schedule_id, ticket_id FROM tk),
+t AS (
+  SELECT table_name, id, count(*) AS n,
+    sum(CASE WHEN tk.status IN ('confirmed', 'issued') THEN COALESCE(s.price, 0) ELSE 0 END) AS revenue
+  FROM hit JOIN tk USING (ticket_id) LEFT JOIN schedules s USING (schedule_id) GROUP BY 1, 2),
+sc AS (
+  SELECT 'buses' AS table_name, bus_id AS id, count(*) AS n FROM schedules GROUP BY 2
+  UNION ALL SELECT 'routes', route_id, count(*) FROM schedules GROUP BY 2
+  UNION ALL SELECT 'employees', employee_id, count(*) FROM schedules GROUP BY 2),
+p AS (
+  SELECT 'buses' AS table_name, bus_id AS id FROM buses UNION SELECT 'routes', route_id FROM routes
+  UNION SELECT 'employees', employee_id FROM employees UNION SELECT 'users', user_id FROM users
+  UNION SELECT 'schedules', schedule_id FROM schedules)
+SELECT p.table_name, p.id, COALESCE(sc.n, 0) AS schedules_removed, COALESCE(t.n, 0) AS tickets_removed,
+  CAST(COALESCE(t.revenue, 0) AS DECIMAL(20,2)) AS revenue_removed
+FROM p LEFT JOIN sc USING (table_name, id) LEFT JOIN t USING (table_name, id)
+"""

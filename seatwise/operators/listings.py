@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.expressions import as_date
+from seatwise.functions.expressions import as_date, collated
 from seatwise.operators.common import DEFAULT_AS_OF, tickets_on_schedules, top_k
 from seatwise.sources.tables import Tables, load_tables
 
@@ -20,12 +20,15 @@ def list_dimension(t: Tables, table: str) -> DataFrame:
     return t.get(table)
 
 
-def distinct_places(t: Tables, side: str = "source") -> DataFrame:
-    """Distinct departure (``source``) or arrival (``destination``) places in order, compared
-    exactly."""
+def distinct_places(t: Tables, side: str = "source", collation: str | None = None) -> DataFrame:
+    """Distinct departure (``source``) or arrival (``destination``) places in order. They are
+    compared exactly, or by a ``collation``: then the first of equal spellings is listed."""
     if side not in ("source", "destination"):
         raise ValueError("side must be 'source' or 'destination'")
-    return t.routes.select(F.col(side).alias("place")).distinct().orderBy("place")
+    places = t.routes.select(F.col(side).alias("place"))
+    if collation:
+        places = places.groupBy(collated("place", collation).alias("same")).agg(F.min("place").alias("place"))
+    return places.select("place").distinct().orderBy("place")
 
 
 def newest_routes(t: Tables, k: int = 6) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.expressions import is_blank, strict_date
+from seatwise.functions.expressions import collated, folded_place, is_blank, strict_date
 from seatwise.session import shared_dir
 from seatwise.sources.tables import Tables, load_log, load_tables
 
@@ -19,22 +19,24 @@ KEY = ["source", "destination", "date_travel"]
 MIN_CHANGE_SECONDS = 1800
 
 
-def valid_searches(searches: DataFrame) -> DataFrame:
+def valid_searches(searches: DataFrame, *others: str) -> DataFrame:
     """Distinct searches whose three fields are non-blank and whose date is a real
-    ``YYYY-MM-DD`` date; ``date_travel`` becomes a DATE."""
+    ``YYYY-MM-DD`` date; ``date_travel`` becomes a DATE. ``others`` names more columns to keep."""
     s = searches.distinct()
     ok = ~is_blank("source") & ~is_blank("destination") & ~is_blank("date_travel")
     return s.where(ok).select(
-        "search_id", "user_id", "source", "destination",
+        "search_id", "user_id", *others, "source", "destination",
         strict_date("date_travel").alias("date_travel")).where(F.col("date_travel").isNotNull())
 
 
-def bulk_trip_search(t: Tables, searches: DataFrame) -> DataFrame:
-    """Every valid search with the departures matching source, destination and date
-    exactly; schedules missing their bus, route or employee never match."""
-    s = valid_searches(searches)
+def bulk_trip_search(t: Tables, searches: DataFrame, collation: str | None = None) -> DataFrame:
+    """Every valid search with the departures matching source, destination and date;
+    schedules missing their bus, route or employee never match. Places match exactly
+    unless a ``collation`` is named."""
+    places = [collated(c, collation).alias(c) for c in ("source", "destination")]
+    s = valid_searches(searches).select("search_id", *places, "date_travel")
     keys = s.select(*KEY).distinct()
-    board = (t.schedules.join(t.routes.select("route_id", "source", "destination"), "route_id")
+    board = (t.schedules.join(t.routes.select("route_id", *places), "route_id")
              .join(t.buses.select("bus_id", "bus_name", "bus_type"), "bus_id")
              .join(t.employees.select("employee_id"), "employee_id", "left_semi"))
     matches = keys.join(board, KEY)
@@ -54,6 +56,28 @@ def unmet_search_demand(t: Tables, searches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("searchers"))
 
 
+def search_conversion(t: Tables, searches: DataFrame, commands: DataFrame) -> DataFrame:
+    """Per place pair, whatever its spelling in case and outer spaces: valid searches, those
+    with a departure on their date, and those after which the searcher asked to book one
+    of these departures.
+
+    Booking requests are reduced to the last one per passenger, places and date before
+    they meet the searches, so no search is ever counted twice."""
+    folded = [folded_place(c).alias(c) for c in ("source", "destination")]
+    s = (valid_searches(searches.select("search_id", "user_id", "ts", "source", "destination", "date_travel"), "ts")
+         .select("user_id", "ts", *folded, "date_travel"))
+    offered = (t.schedules.join(t.routes.select("route_id", *folded), "route_id")
+               .join(t.buses.select("bus_id"), "bus_id", "left_semi")
+               .join(t.employees.select("employee_id"), "employee_id", "left_semi")
+               .select("schedule_id", *KEY))
+    booked = (commands.where((F.col("op") == "book") & F.col("user_id").isNotNull()).select("user_id", "schedule_id", "ts")
+              .join(offered, "schedule_id").groupBy("user_id", *KEY).agg(F.max("ts").alias("last_request")))
+    found = offered.select(*KEY).distinct().withColumn("answered", F.lit(1))
+    return (s.join(found, KEY, "left").join(booked, ["user_id", *KEY], "left").groupBy("source", "destination")
+            .agg(F.count(F.lit(1)).alias("searches"), F.count("answered").alias("answered"),
+                 F.count_if(F.col("last_request") >= F.col("ts")).alias("requested")))
+
+
 def search_connections(t: Tables, searches: DataFrame) -> DataFrame:
     """Journeys with exactly one change on the searched date: the first leg leaves from
     the searched place and does not run overnight; the second leaves the change place
@@ -119,6 +143,11 @@ def run_unmet_search_demand(spark: SparkSession, path: str) -> DataFrame:
     return unmet_search_demand(load_tables(spark, path), load_log(spark, path, "trip_searches"))
 
 
+def run_search_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return search_conversion(load_tables(spark, path), load_log(spark, path, "trip_searches"),
+                             load_log(spark, path, "ticket_commands"))
+
+
 def run_search_connections(spark: SparkSession, path: str) -> DataFrame:
     return search_connections(load_tables(spark, path), load_log(spark, path, "trip_searches"))
 
@@ -157,6 +186,23 @@ WHERE NOT EXISTS (SELECT 1 FROM schedules s JOIN routes r ON r.route_id = s.rout
 GROUP BY 1, 2
 """
 
+SEARCH_CONVERSION_SQL = f"""
+WITH {_VALID.replace("user_id,", "user_id, ts,", 1)},
+offered AS (
+  SELECT s.schedule_id, lower(trim(r.source)) AS source, lower(trim(r.destination)) AS destination, s.date_travel
+  FROM schedules s JOIN routes r USING (route_id)
+  WHERE s.bus_id IN (SELECT bus_id FROM buses) AND s.employee_id IN (SELECT employee_id FROM employees)),
+v AS (SELECT search_id, user_id, ts, lower(trim(source)) AS source, lower(trim(destination)) AS destination, date_travel
+      FROM valid)
+SELECT v.source, v.destination, count(*) AS searches,
+  count(*) FILTER (EXISTS (SELECT 1 FROM offered o WHERE o.source = v.source AND o.destination = v.destination
+    AND o.date_travel = v.date_travel)) AS answered,
+  count(*) FILTER (EXISTS (SELECT 1 FROM offered o JOIN ticket_commands c ON c.schedule_id = o.schedule_id
+    WHERE o.source = v.source AND o.destination = v.destination AND o.date_travel = v.date_travel
+    AND c.op = 'book' AND c.user_id = v.user_id AND c.ts >= v.ts)) AS requested
+FROM v GROUP BY 1, 2
+"""
+
 SEARCH_CONNECTIONS_SQL = f"""
 WITH {_VALID},
 legs AS (SELECT s.*, r.source AS leg_from, r.destination AS leg_to

@@ -19,7 +19,9 @@ from seatwise.operators import changes as CH
 from seatwise.operators import commands as CM
 from seatwise.operators.common import DEFAULT_END, DEFAULT_START
 from seatwise.plans.publish import publish_monthly_reports
-from seatwise.sources.snapshot import load_snapshot, read_snapshot, write_snapshot
+from seatwise.sources.snapshot import (
+    load_snapshot, read_highest_ids, read_snapshot, write_highest_ids, write_snapshot,
+)
 from seatwise.sources.tables import SCHEMAS, Tables, load_log
 
 # Logs in the order they are applied, with the table each one changes.
@@ -66,7 +68,8 @@ def _tables_after(spark: SparkSession, run: str, upto: int) -> Tables:
     """The snapshot with the changes of the first ``upto`` logs, read from storage."""
     t = read_snapshot(spark, f"{run}/snapshot")
     for name, changed in LOG_ORDER[:upto]:
-        t = t.with_(**{tbl: _read_table(spark, f"{run}/{name}", tbl) for tbl in changed})
+        t = t.with_(**{tbl: _read_table(spark, f"{run}/{name}", tbl) for tbl in changed},
+                    highest=read_highest_ids(spark, f"{run}/{name}") or t.highest)
     return t
 
 
@@ -99,6 +102,8 @@ def nightly_refresh(spark: SparkSession, source: str, run: str, start=DEFAULT_ST
                 new, out = APPLY[name](t, log)
             for tbl in changed:
                 new.get(tbl).write.mode("overwrite").parquet(f"{run}/{name}/{tbl}")
+            if new.highest is not t.highest:  # rows were deleted
+                write_highest_ids(new, f"{run}/{name}")
             out.write.mode("overwrite").parquet(f"{run}/{name}/outcomes")
         stage(name, apply)
 

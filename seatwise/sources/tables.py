@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L = T.LongType()
@@ -107,7 +108,8 @@ class Tables:
     """The six tables of one snapshot.
 
     ``clean`` says the tickets are already free of repeated rows (a written snapshot),
-    so operators can skip the deduplicating shuffle.
+    so operators can skip the deduplicating shuffle. ``highest`` (table_name, id) holds ids
+    that were given out before, so that those of deleted rows are never used again.
     """
 
     users: DataFrame
@@ -117,6 +119,7 @@ class Tables:
     schedules: DataFrame
     tickets: DataFrame
     clean: bool = False
+    highest: Optional[DataFrame] = None
 
     def distinct_tickets(self, *cols: str) -> DataFrame:
         """Tickets with exact repeats collapsed, keeping ``ticket_id`` and ``cols`` (all
@@ -135,6 +138,18 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def ids_given(self, *names: str) -> DataFrame:
+        """The highest id that each of these tables has or had, as (table_name, id)."""
+        rows = self.highest
+        for name in names:
+            own = self.get(name).agg(F.max(PRIMARY_KEYS[name]).alias("id")).select(F.lit(name).alias("table_name"), "id")
+            rows = own if rows is None else rows.unionByName(own)
+        return rows.groupBy("table_name").agg(F.max("id").alias("id"))
+
+    def after_delete(self, **changes) -> "Tables":
+        """Like :meth:`with_`, for tables that lost rows: their highest ids stay taken."""
+        return self.with_(highest=self.ids_given(*(n for n in changes if n in TABLE_NAMES)), **changes)
+
 
 def load_tables(
     spark: SparkSession, path: str, fmt: str = "parquet", clean: Optional[bool] = None

@@ -1,13 +1,18 @@
 """Integrity checks, deletes and snapshot cleaning against DuckDB SQL."""
 
+import datetime as dt
 import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from seatwise.operators import changes as CH
+from seatwise.operators import commands as CM
 from seatwise.operators import integrity as IG
+from seatwise.operators.ids import high_water
 from seatwise.sources import snapshot as SN
-from seatwise.sources.tables import load_tables
+from seatwise.sources.tables import PRIMARY_KEYS, SCHEMAS, load_tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sf_dir
 
@@ -16,6 +21,7 @@ CASES = [
     (IG.run_dependent_counts, IG.DEPENDENT_COUNTS_SQL),
     (IG.run_guarded_delete, IG.GUARDED_DELETE_SQL),
     (IG.run_cascade_delete, IG.CASCADE_DELETE_SQL),
+    (IG.run_cascade_delete_impact, IG.CASCADE_DELETE_IMPACT_SQL),
     (SN.run_load_snapshot, SN.LOAD_SNAPSHOT_SQL),
 ]
 
@@ -39,6 +45,40 @@ def test_snapshot_round_trip_is_lossless(spark, scratch_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("table", ["buses", "routes", "employees", "users", "schedules"])
+def test_cascade_from_every_parent_removes_what_the_impact_says(spark, table):
+    """One parent row at a time, so that the impact of each is the cascade's summary."""
+    t = load_tables(spark, sf_dir("odd"))
+    impact = IG.cascade_delete_impact(t).where(f"table_name = '{table}'").orderBy(F.desc("tickets_removed"), "id").first()
+    key = PRIMARY_KEYS[table]
+    new, summary = IG.cascade_delete(t, t.get(table).where(F.col(key) == impact["id"]), table)
+    removed = {r["table_name"]: r["rows_removed"] for r in summary.collect()}
+    own = removed.pop(table)
+    assert own == 1 and removed.pop("tickets") == impact["tickets_removed"] > 0
+    assert removed.get("schedules", 0) == impact["schedules_removed"]
+    for child, column, parent in IG.FOREIGN_KEYS:  # no new orphans
+        orphans = lambda x: x.get(child).distinct().join(x.get(parent), x.get(child)[column] == x.get(parent)[PRIMARY_KEYS[parent]], "left_anti").count()
+        assert orphans(new) <= orphans(t)
+
+
+def test_ids_of_deleted_rows_are_never_given_out_again(spark, scratch_dir):
+    """Delete the newest bus and ticket, store the snapshot, insert again."""
+    t = load_tables(spark, sf_dir("odd"))
+    newest = {n: t.get(n).agg(F.max(PRIMARY_KEYS[n])).first()[0] for n in ("buses", "tickets")}
+    bus = t.buses.where(F.col("bus_id") == newest["buses"])
+    t, _ = IG.cascade_delete(t, bus, "buses")
+    command = [(1, dt.datetime(2025, 6, 1), "delete", newest["tickets"], 1, "1A", 1, None)]
+    t, _ = CM.replay_ticket_commands(t, spark.createDataFrame(command, SCHEMAS["ticket_commands"]))
+    out = os.path.join(scratch_dir, f"snap-{uuid.uuid4().hex[:8]}")
+    SN.write_snapshot(t, out)
+    t = SN.read_snapshot(spark, out)
+    assert t.buses.join(bus, "bus_id", "left_semi").count() == 0
+    post = spark.createDataFrame([(1, None, None, "New bus", "VIP")], SCHEMAS["bus_changes"])
+    _, applied = CH.apply_bus_changes(t, post)
+    assert applied.first()["bus_id"] == newest["buses"] + 1
+    assert high_water(t, "tickets") == newest["tickets"]
+
+
 def test_cascade_removes_everything_reachable(spark):
     t = load_tables(spark, sf_dir("odd"))
     gone = IG.blank_phone_employees(t)

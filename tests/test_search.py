@@ -9,6 +9,7 @@ from tests.conftest import duck_for, sf_dir
 CASES = [
     (SR.run_bulk_trip_search, SR.BULK_TRIP_SEARCH_SQL),
     (SR.run_unmet_search_demand, SR.UNMET_SEARCH_DEMAND_SQL),
+    (SR.run_search_conversion, SR.SEARCH_CONVERSION_SQL),
     (SR.run_search_connections, SR.SEARCH_CONNECTIONS_SQL),
 ]
 
