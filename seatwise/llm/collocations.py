@@ -24,10 +24,10 @@ from seatwise.llm.storage import read_table, stored, text_or_empty
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_DOTS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
-BLOCK_BYTES = 8_000_000   # text held by a task before it is written out as blocks
+BLOCK_BYTES = 4_000_000   # text held by a task before it is written out as blocks
 SIDE_BITS = 11            # a tile is 2048 ids wide and high
 DENSE_TILES = 8           # tiles a side that may be dense
-COUNTED_PAIRS = 4_000_000  # pairs collected before they are counted
+COUNTED_PAIRS = 1_000_000  # pairs collected before they are counted
 UNKNOWN = "und"
 
 
@@ -86,8 +86,8 @@ def neighbours(ids: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, stream[at].astype(np.int64), stream[at + 1].astype(np.int64)
 
 
-def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ids and how often each occurs."""
+def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of ids, as left << 31 | right, and how often each occurs."""
     side, found = 1 << SIDE_BITS, []
     across, down = left >> SIDE_BITS, right >> SIDE_BITS
     tile = np.where((across < DENSE_TILES) & (down < DENSE_TILES), across * DENSE_TILES + down, DENSE_TILES ** 2)
@@ -97,10 +97,9 @@ def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         here = tile == t
         table = np.bincount((left[here] % side) * side + right[here] % side, minlength=side * side)
         cell = np.flatnonzero(table)
-        found.append((cell // side + t // DENSE_TILES * side, cell % side + t % DENSE_TILES * side, table[cell]))
+        found.append((cell // side + t // DENSE_TILES * side << 31 | cell % side + t % DENSE_TILES * side, table[cell]))
     rest = ~dense[tile]
-    code, n = np.unique(left[rest] << 31 | right[rest], return_counts=True)
-    found.append((code >> 31, code & (1 << 31) - 1, n))
+    found.append(np.unique(left[rest] << 31 | right[rest], return_counts=True))
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
@@ -110,8 +109,8 @@ def frequent_pairs(streams: DataFrame, least: int) -> DataFrame:
         waiting, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            left, right, n = count_tiles(*(np.concatenate(c) for c in zip(*waiting)))
-            return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(n)], ["left", "right", "n"])
+            pair, n = count_tiles(*(np.concatenate(c) for c in zip(*waiting)))
+            return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
         for b in batches:
             for ids in b.column("ids"):
@@ -124,19 +123,25 @@ def frequent_pairs(streams: DataFrame, least: int) -> DataFrame:
         if waiting:
             yield counted()
 
-    pairs = streams.select("ids").mapInArrow(run, "left long, right long, n long")
-    return pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    pairs = streams.select("ids").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("a"))
+    return pairs.where(F.col("a") >= least).select(
+        F.shiftright("pair", 31).alias("left"), F.col("pair").bitwiseAND((1 << 31) - 1).alias("right"), "a")
 
 
 def pair_blocks(streams: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The streams as blocks whose keys are pairs of neighbouring ids, ``pairs`` among them."""
+    """The streams as blocks whose keys are pairs of neighbouring ids, ``pairs`` among them.
+    Pairs that no other one follows or precedes can't grow and are left out."""
     bits = streams.sparkSession.sparkContext.broadcast(pair_filter(pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block, ids in zip(b.column("block"), b.column("ids")):
                 at, left, right = neighbours(ids.as_py())
-                likely = in_filter(bits.value, left, right)
+                likely = np.zeros(len(ids.as_py()) // 4 + 1, bool)
+                likely[at] = in_filter(bits.value, left, right)
+                likely[1:-1] &= likely[:-2] | likely[2:]
+                likely[:1] &= likely[1:2]
+                likely = likely[at]
                 keys, which = np.unique(left[likely] << 31 | right[likely], return_inverse=True)
                 stream = np.full(len(ids.as_py()) // 4, -1, np.int32)
                 stream[at[likely]] = which

@@ -17,7 +17,7 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once below the session's shared checkpoint folder and read back.
 
     Later stages read the files instead of recomputing, and losing an executor loses
@@ -25,5 +25,5 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     """
     spark = df.sparkSession
     target = new_run_dir(spark, kind)
-    df.write.parquet(target)
+    df.write.parquet(target, compression=compression)
     return spark.read.schema(df.schema).parquet(target)

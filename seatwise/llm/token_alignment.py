@@ -11,9 +11,12 @@ documents link two tokens is counted over the corpus and handed back to the bloc
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count
 from typing import Iterator
 
 import numpy as np
@@ -24,11 +27,15 @@ from pyspark.sql import functions as F
 from seatwise.llm.blocks import block_numbers, looked_up, one_list
 from seatwise.llm.storage import read_table, stored, text_or_empty
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 8_000_000
 WORDS_TOGETHER = 500     # words tokenised in one call
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-BLOCK = ("block long, doc_ids array<long>, sizes array<long>, words binary, groups array<string>, "
-         "tokens array<long>, links array<long>, places binary, pairs array<long>, n_docs array<long>")
+WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+BLOCK = ("block long, doc_ids array<long>, sizes array<long>, words binary, tokens binary, places binary, "
+         "pairs array<long>, n_docs array<long>")
+# how byte-level tokenizers cut a text before they merge bytes
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ID_BITS = 17             # of a token id; what follows it is written above: see shown_tokens
 
 
 def printable_bytes() -> dict[str, int]:
@@ -42,43 +49,42 @@ def printable_bytes() -> dict[str, int]:
 class TokenizerPair:
     """A byte-level tokenizer (A) and a piece tokenizer (B), with the bytes of their tokens.
 
-    ``a`` reads a text with a space before it, which ``b`` adds by itself."""
+    ``a`` reads a text with a space before it, which ``b`` adds by itself. A's merges must
+    be numbered in the order in which they apply, as ranks are; names of its special
+    tokens inside texts are text."""
 
     def __init__(self, a: str, b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
-        self.a.encode_special_tokens = True  # their names inside texts are text
-        table = printable_bytes()
-        names = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.a_bytes[i] = bytes(table[c] for c in name) if all(c in table for c in name) else name.encode()
+        from tiktoken import Encoding
+        with open(a, encoding="utf-8") as f:
+            model = json.load(f)
+        byte, vocab = printable_bytes(), model["model"]["vocab"]
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{a}: ids are not in the order of the merges")
+        special = {t["id"] for t in model.get("added_tokens", [])}
+        ranks = {bytes(byte[c] for c in name): i for name, i in vocab.items() if i not in special}
+        self.a, self.b = Encoding("a", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=b)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for name, i in ranks.items():
+            self.a_bytes[i] = name
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
-        # every id as text with what may follow it: , inside a side, | between the sides,
-        # ; between groups, a line end after a word's last group
-        self.most = max(len(self.a_bytes), len(self.b_bytes))
-        self.shown = [f"{i}{end}" for end in ",|;\n" for i in range(self.most)]
 
-    def encode(self, words: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+    def encode(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
         """Runs of words with the ids of both tokenizers, where both give back the words' bytes."""
         plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         odd = set(words).difference(plain)
         runs = [plain[k:k + WORDS_TOGETHER] for k in range(0, len(plain), WORDS_TOGETHER)] + [[w] for w in odd if w]
         while runs:
-            again = []
-            texts = [" ".join(run) for run in runs]
-            coded = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-            for run, text, a, b in zip(runs, texts, coded, self.b.encode(texts, num_threads=1)):
-                want = b" " + text.encode()
-                if b"".join(map(self.a_bytes.__getitem__, a.ids)) == want == b"".join(map(self.b_bytes.__getitem__, b)):
-                    yield run, a.ids, b
-                elif len(run) > 1:
-                    again += [[w] for w in run]
-            runs = again
+            run = runs.pop()
+            text = " ".join(run)
+            want, a, b = b" " + text.encode(), self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
+            if b"".join(map(self.a_bytes.__getitem__, a)) == want == b"".join(map(self.b_bytes.__getitem__, b)):
+                yield run, np.array(a, np.int64), np.array(b, np.int64)
+            elif len(run) > 1:
+                runs += [[w] for w in run]
 
 
 @lru_cache(maxsize=1)
@@ -87,17 +93,27 @@ def tokenizer_pair(a: str, b: str) -> TokenizerPair:
     return TokenizerPair(a, b)
 
 
+def beyond(x: np.ndarray) -> np.ndarray:
+    """Where the next value is another one."""
+    return np.append(x[1:] != x[:-1], True)[:len(x)]
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    x = np.sort(x)
+    return x[beyond(x)]
+
+
 class AlignedWords:
-    """Groups and links of words, each read with a space before it.
+    """Tokens, groups and links of words, each read with a space before it.
 
-    ``groups[w]`` shows word w's groups, ``tokens[w]`` counts its tokens of A and of B and
-    its groups. Its links are ``a`` and ``b`` from ``first[w]`` to ``first[w + 1]``.
-    ``known`` maps words to w; words that the tokenizers don't give back are missing."""
+    ``known`` maps a word to its number; words that the tokenizers don't give back are
+    missing. ``tokens`` has all words' ids as in :func:`shown_tokens`. The links of word w
+    are ``a`` and ``b`` from ``first[w]`` to ``first[w + 1]``."""
 
     def __init__(self, pair: TokenizerPair, words: list[str]):
-        runs = list(pair.encode(words))
+        runs = list(pair.encode(words)) or [([], np.zeros(0, np.int64), np.zeros(0, np.int64))]
         self.known = {w: k for k, w in enumerate(w for run, _, _ in runs for w in run)}
-        ids = [np.array([i for run in runs for i in run[side]], np.int64) for side in (1, 2)]
+        ids = [np.concatenate([run[side] for run in runs]) for side in (1, 2)]
         sizes = [pair.a_sizes[ids[0]], pair.b_sizes[ids[1]]]
         ends = [np.cumsum(s) for s in sizes]
         start = np.concatenate([e - s for e, s in zip(ends, sizes)])
@@ -106,54 +122,67 @@ class AlignedWords:
         start, side, end, token = start[order], side[order], np.concatenate(ends)[order], np.concatenate(ids)[order]
         fresh = np.ones(len(start), bool)
         fresh[1:] = start[1:] >= np.maximum.accumulate(end)[:-1]
-        group = np.cumsum(fresh) - 1
+        group = np.cumsum(fresh)
         word_start = np.cumsum([0] + [len(w.encode()) + 1 for w in self.known])
         word = np.searchsorted(word_start, start, "right") - 1
-        n = len(self.known)
-        self.tokens = np.stack([np.bincount(word[keep], minlength=n) for keep in (side == 0, side == 1, fresh)], axis=1)
         # inside a group: where a token starts, the latest token of each side overlap
-        last = np.append(start[1:] != start[:-1], True)[:len(start)]
+        last = beyond(start)
         self.a = ids[0][np.cumsum(side == 0)[last] - 1]
         self.b = ids[1][np.cumsum(side == 1)[last] - 1]
-        self.first = np.searchsorted(word[last], np.arange(n + 1))
-        self.groups = self._shown(pair, token, side, group, word)
-
-    @staticmethod
-    def _shown(pair: TokenizerPair, token, side, group, word) -> list[str]:
+        self.first = np.searchsorted(word[last], np.arange(len(self.known) + 1))
         order = np.lexsort((side, group))
-        token, side, group, word = token[order], side[order], group[order], word[order]
-        beyond = lambda x: np.append(x[1:] != x[:-1], True)[:len(x)]
-        after = beyond(side).astype(np.int64)  # 1: the last one of its side
-        after[beyond(group)] = 2
-        after[beyond(word)] = 3
-        return "".join(map(pair.shown.__getitem__, (after * pair.most + token).tolist())).split("\n")[:-1]
-
+        after = beyond(side[order]).astype(np.int64)
+        after[beyond(group[order])] = 2
+        after[beyond(word[order])] = 3
+        self.tokens = after << ID_BITS | token[order]
 
-def aligned_block(pair: TokenizerPair, doc_ids: list[int], texts: list[str]) -> list[pa.Array]:
-    """One row for the columns of BLOCK.
 
-    Documents are ``sizes`` words each, given in ``words`` as places in the lists
-    ``groups``, ``tokens`` and ``links`` (how many links a word has). A word's links are
-    ``places`` in the list ``pairs``, which ``n_docs`` of the documents have.
-    """
-    split = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
-    aligned = AlignedWords(pair, list({w for ws in split for w in ws}))
-    split = [ws if all(map(aligned.known.__contains__, ws)) else [] for ws in split]
-    sizes = np.array([len(ws) for ws in split], np.int64)
-    words = np.fromiter((aligned.known[w] for ws in split for w in ws), np.int64, sizes.sum())
-    pairs, place = np.unique(aligned.a << 32 | aligned.b, return_inverse=True)
-    links = np.diff(aligned.first)
-    # each document's distinct words, then their distinct links
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    seen = np.unique(doc * (len(links) + 1) + words)
-    doc, word = seen // (len(links) + 1), seen % (len(links) + 1)
-    doc, at = np.repeat(doc, links[word]), ranges(aligned.first[word], links[word])
-    in_doc = np.unique(doc * (len(pairs) + 1) + place[at])
-    n_docs = np.bincount(in_doc % (len(pairs) + 1), minlength=len(pairs))
-    ids = pa.array(doc_ids, pa.int64())
-    return [one_list(ids), one_list(sizes), pa.array([words.astype(np.int32).tobytes()]),
-            one_list(pa.array(aligned.groups, pa.string())), one_list(aligned.tokens.reshape(-1)), one_list(links),
-            pa.array([place.astype(np.int32).tobytes()]), one_list(pairs), one_list(n_docs)]
+@lru_cache(maxsize=1)
+def shown_tokens() -> list[str]:
+    """Every id as text with what follows it: a comma inside a side, | after the side of A,
+    ; after a group, and a line end after a word's last group."""
+    return [f"{i}{end}" for end in ",|;\n" for i in range(1 << ID_BITS)]
+
+
+class TextBlock:
+    """Documents as numbers of the block's distinct words, taken in one by one."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.doc_ids: list[int | None] = []
+        self.words: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, doc_id: int | None, text: str) -> None:
+        words = BETWEEN_WORDS.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+        self.doc_ids.append(doc_id)
+        self.words.append(np.fromiter(map(self.numbers.__getitem__, words if text else []), np.int32))
+        self.size += len(text) + 1
+
+    def aligned(self, pair: TokenizerPair, number: int) -> pa.RecordBatch:
+        """The block as one row of BLOCK.
+
+        Documents are ``sizes`` words each, by their numbers in ``words``. ``tokens`` are
+        those of :class:`AlignedWords`; the words' links are ``places`` in the list
+        ``pairs``, which ``n_docs`` of the documents have."""
+        aligned = AlignedWords(pair, list(self.numbers))
+        renumbered = np.array([aligned.known.get(w, -1) for w in self.numbers], np.int64)
+        split = [renumbered[w] for w in self.words]
+        split = [w if len(w) and w.min() >= 0 else w[:0] for w in split]
+        sizes, words = np.array(list(map(len, split)), np.int64), np.concatenate(split)
+        pairs, place = np.unique(aligned.a << 32 | aligned.b, return_inverse=True)
+        links = np.diff(aligned.first)
+        # each document's distinct words, then their distinct links
+        seen = distinct(np.repeat(np.arange(len(split)), sizes) * (len(links) + 1) + words)
+        doc, word = seen // (len(links) + 1), seen % (len(links) + 1)
+        doc, at = np.repeat(doc, links[word]), ranges(aligned.first[word], links[word])
+        in_doc = distinct(doc * (len(pairs) + 1) + place[at])
+        n_docs = np.bincount(in_doc % (len(pairs) + 1), minlength=len(pairs))
+        packed = lambda x: pa.array([x.astype(np.int32).tobytes()])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), one_list(pa.array(self.doc_ids, pa.int64())), one_list(sizes), packed(words),
+             packed(aligned.tokens), packed(place), one_list(pairs), one_list(n_docs)],
+            [c.split()[0] for c in BLOCK.split(", ")])
 
 
 def ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -175,26 +204,23 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     zeros and no groups. Repeated rows and NULL ids count like any others.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, numbers = tokenizer_pair(byte_level, pieces), block_numbers()
-        names = [c.split()[0] for c in BLOCK.split(", ")]
-        ids, texts, size = [], [], 0
+        pair, numbers, block = tokenizer_pair(byte_level, pieces), block_numbers(), TextBlock()
         for b in batches:
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-                ids.append(doc_id)
-                texts.append(text.as_py())
-                size += len(texts[-1]) + 1
-                if size > BLOCK_CHARS:
-                    yield pa.RecordBatch.from_arrays([pa.array([next(numbers)]), *aligned_block(pair, ids, texts)], names)
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array([next(numbers)]), *aligned_block(pair, ids, texts)], names)
+                block.add(doc_id, text.as_py())
+                if block.size > BLOCK_CHARS:
+                    yield block.aligned(pair, next(numbers))
+                    block = TextBlock()
+        if block.size:
+            yield block.aligned(pair, next(numbers))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    blocks = stored(rows.mapInArrow(read, BLOCK), "token-blocks")
+    blocks = stored(rows.mapInArrow(read, BLOCK), "token-blocks", compression="zstd")
     counts = (blocks.select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("p"))
               .groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.n_docs").alias("n")))
     same_a = Window.partitionBy(F.shiftright("pair", 32))  # at most one row per token of B
-    counts = counts.withColumn("best", F.col("n") == F.max("n").over(same_a))
+    best = (F.col("n") == F.max("n").over(same_a)).cast("long")
+    counts = counts.select("pair", F.shiftleft("n", 1).bitwiseOR(best).alias("value"))
 
     def result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -207,25 +233,29 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
 
 
 def document_counts(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
-    """One row per document of a block whose pairs have been looked up."""
-    numbers = lambda c: block[c].values.to_numpy(zero_copy_only=False)
-    sizes, links = numbers("sizes"), numbers("links")
-    words, places = (np.frombuffer(block[c].as_py(), np.int32) for c in ("words", "places"))
-    n, best = np.zeros((2, places.max(initial=-1) + 1), np.int64)
+    """One row per document of a block whose pairs have been looked up: twice the number of
+    documents, and 1 more for the best pairs of a token."""
+    sizes = block["sizes"].values.to_numpy()
+    words, tokens, places = (np.frombuffer(block[c].as_py(), np.int32) for c in ("words", "tokens", "places"))
+    value = np.zeros(places.max(initial=-1) + 1, np.int64)
     if len(places):
         found = block["found"].values
-        at = found.field("at").to_numpy()
-        n[at], best[at] = found.field("n").to_numpy(), found.field("best").to_numpy(zero_copy_only=False)
+        value[found.field("at").to_numpy()] = found.field("value").to_numpy()
     upto = lambda x: np.concatenate(([0], np.cumsum(x)))
-    edges = upto(links)
-    per_word = np.column_stack([numbers("tokens").reshape(-1, 3), links,
-                                *(np.diff(upto(x[places])[edges]) for x in (best, n))])
+    after = tokens >> ID_BITS
+    word_ends = np.concatenate(([0], np.flatnonzero(after == 3) + 1))
+    groups = upto(after >= 2)
+    is_b = upto(after == 1)[:-1] > groups[:-1]
+    per_word = lambda x, ends: np.diff(upto(x)[ends])
+    n_b, n_groups, n = per_word(is_b, word_ends), np.diff(groups[word_ends]), np.diff(word_ends)
+    links = upto(n - n_groups)  # a group of a and b tokens has a + b - 1 overlaps
+    best, total = (per_word(x[places], links) for x in (value & 1, value >> 1))
     ends = upto(sizes)
-    sums = [np.diff(upto(column[words])[ends]) for column in per_word.T]
-    shown = block["groups"].values.to_pylist()
-    groups = [";".join(map(shown.__getitem__, words[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+    sums = [per_word(x[words], ends) for x in (n - n_b, n_b, n_groups, n - n_groups, best, total)]
+    shown = "".join(map(shown_tokens().__getitem__, tokens.tolist())).split("\n")
+    texts = [";".join(map(shown.__getitem__, words[a:b].tolist())) for a, b in zip(ends, ends[1:])]
     return pa.RecordBatch.from_arrays(
-        [block["doc_ids"].values, *map(pa.array, sums), pa.array(groups, pa.string())],
+        [block["doc_ids"].values, *map(pa.array, sums), pa.array(texts, pa.string())],
         ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 

@@ -82,8 +82,8 @@ def test_dense_and_sparse_tiles_count_alike():
     left, right = (np.minimum(r.pareto(0.3, 900_000) * 50, 2 ** 31 - 1).astype(np.int64) for _ in range(2))
     got = c.count_tiles(left, right)
     code, n = np.unique(left << 31 | right, return_counts=True)
-    order = np.argsort(got[0] << 31 | got[1])
-    assert ((got[0] << 31 | got[1])[order] == code).all() and (got[2][order] == n).all()
+    order = np.argsort(got[0])
+    assert (got[0][order] == code).all() and (got[1][order] == n).all()
 
 
 def test_no_frequent_phrases(spark):
