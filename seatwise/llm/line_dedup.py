@@ -84,9 +84,12 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
-                      batches: int = 4) -> DataFrame:
+                      batches: int = 4, copies_count_once: bool = False) -> DataFrame:
     """Every document without the lines that at least ``min_docs`` documents have.
 
+    With ``copies_count_once``, documents with the same text count as one, so that a text
+    doesn't lose its lines for being copied often.
+
     Returns doc (the input row as a struct), n_lines, n_dropped and kept (the other
     lines joined by newlines). Keys shorter than ``min_chars`` never count. A NULL or
     empty text is one empty line. A document whose lines all go keeps an empty text.
@@ -102,8 +105,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                      F.pmod("row_hash", F.lit(batches)).cast("int").alias("batch")))
     lines = stored(lines, "line-keys")
     runs = LineRuns(min_docs)
+    counted = lines.withColumn("row_id", F.lit(0)) if copies_count_once else lines
     for batch in range(batches):
-        runs.add(lines.where(F.col("batch") == batch))
+        runs.add(counted.where(F.col("batch") == batch))
     drops = (lines.join(stored(runs.frequent(), "line-frequent"), KEY)
              .groupBy(*ROW).agg(F.collect_set("at").alias("drops")))
     split = F.split("text", "\n")

@@ -13,9 +13,11 @@ and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import islice
 from typing import Iterator
 
 import numpy as np
@@ -29,10 +31,17 @@ from seatwise.llm.storage import read_table, stored, text_or_empty
 GRID = 256             # grid steps in a window
 CACHED_WORDS = 800_000
 PUNCTUATION = ".,;:!?*&%$#|"
+WORD_END = "</w>"      # ends the names of tokens that end a run of letters
+WORDS_TOGETHER = 500
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "task int, nth long")
 
 
+def only_letters(word: str) -> bool:
+    """Whether a tokenizer that composes and lower-cases characters finds one run of letters."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that ignores white space and letter case
     and separates letters from punctuation.
@@ -47,6 +56,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.model = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        names = self.model.get_vocab()
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
 
     def _learn(self, words: set[str]) -> None:
         parts = {}
@@ -57,9 +69,17 @@ class WordTokenizer:
                 parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
             else:
                 parts[word] = (word, "")
-        new = list({p for pair in parts.values() for p in pair}.difference(self.known))
-        coded = self.model.encode_batch(new, add_special_tokens=False)
-        self.known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
+        new = {p for pair in parts.values() for p in pair}.difference(self.known)
+        letters = list(filter(only_letters, new))
+        others = list(new.difference(letters))
+        coded = self.model.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((p, array("I", c.ids).tobytes()) for p, c in zip(others, coded))
+        for k in range(0, len(letters), WORDS_TOGETHER):  # one call for many words takes half the time
+            some = letters[k:k + WORDS_TOGETHER]
+            ids = np.array(self.model.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
@@ -68,9 +88,9 @@ class WordTokenizer:
             words = text.replace("\n", " ").replace("\t", " ").split(" ")
             new = set(words).difference(self.known)
             if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = set(words)
+                if len(self.known) > CACHED_WORDS:  # common words come early, so the first half stays
+                    self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+                    new = set(words).difference(self.known)
                 self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 

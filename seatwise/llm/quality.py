@@ -34,7 +34,7 @@ _RUNS = re.compile(r"(.)\1+")
 def word_form(word: str) -> int:
     """Hash of a word's form: a for lower case, A for upper case, 0 for digits, other
     characters as they are, each run written once."""
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return zlib.crc32(_RUNS.sub(r"\1", kinds).encode("utf-8", "replace")) % FORMS
 
 

@@ -40,6 +40,13 @@ def test_repeated_rows_are_one_document(spark):
     assert drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_can_count_once(spark):
+    docs = frame(spark, ["own line\nshared"] * 12 + ["other\nshared", None])
+    kept = lambda **how: sorted(r["kept"] for r in drop_common_lines(docs, min_docs=2, **how).collect())
+    assert kept() == [""] * 13 + ["other"]
+    assert kept(copies_count_once=True) == ["", "other"] + ["own line"] * 12
+
+
 def test_runs_are_compacted_and_settled_lines_are_not_added_again(spark):
     runs = LineRuns(min_docs=2, fan_in=2)
     batch = lambda ids: spark.createDataFrame([(7, 7, i, i) for i in ids] + [(i, i, i, i) for i in ids],
