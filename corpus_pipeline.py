@@ -28,10 +28,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them have."""
+    """All documents, without the lines that ten or more different texts have."""
     changed = F.col("doc").withField("text", F.col("kept")).withField(
         "n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))
-    out = drop_common_lines(docs).select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("doc")).alias("doc"))
+    out = drop_common_lines(docs, copies_count_once=True).select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("doc")).alias("doc"))
     return out.select("doc.*")
 
 
