@@ -29,16 +29,18 @@ JOBS = {
                      "popular_routes_all", "popular_routes_booked", "upcoming_departures",
                      "recent_tickets"],
         "seats": ["booked_seats", "seat_map", "seat_occupancy", "seat_conflicts",
-                  "double_booked_seats"],
+                  "double_booked_seats", "reseat_passengers"],
         "fields": ["travel_duration", "travel_flags", "display_fields", "status_label",
                    "coerce_schedule_fields", "cancel_blocked", "allowed_actions"],
         "people": ["user_trip_stats", "user_status_counts", "user_directory", "employee_workload",
                    "recent_bookings_per_user", "upcoming_trips_per_user",
                    "recent_schedules_per_employee", "recent_tickets_per_employee",
                    "routes_booked", "recommend_routes", "resolve_accounts", "passenger_dashboard"],
-        "integrity": ["check_constraints", "dependent_counts", "guarded_delete", "cascade_delete"],
+        "integrity": ["check_constraints", "dependent_counts", "guarded_delete", "cascade_delete",
+                      "cascade_delete_impact"],
         "search": ["bulk_trip_search", "unmet_search_demand", "search_connections",
-                   "route_reachability"],
+                   "search_conversion", "route_reachability"],
+        "planning": ["bus_rotation", "booking_pace"],
         "approx": ["approx_fare_quantiles", "approx_passengers_per_route", "approx_top_routes"],
         "changes": ["apply_bus_changes", "apply_route_changes", "apply_schedule_changes",
                     "apply_account_changes"],
