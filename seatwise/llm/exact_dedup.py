@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatwise.llm.storage import stored, text_or_empty
 from seatwise.session import new_run_dir
@@ -61,11 +62,16 @@ def _located(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     return docs.select(place.alias("place"), text.alias("text"), digest(text).alias("digest"))
 
 
+def _columns(spark: SparkSession, source: str) -> StructType:
+    """The columns that count; others may have any name, also that of Spark's file details."""
+    return StructType([f for f in spark.read.parquet(source).schema if f.name in ("doc_id", "text")])
+
+
 def absorb_documents(spark: SparkSession, source: str, state_dir: str,
                      digest: Callable[[Column], Column] = sha256_digest,
                      files_per_batch: int | None = None) -> None:
     """Take every file below ``source`` that the state has not seen into the state."""
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    reader = spark.readStream.schema(_columns(spark, source))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # a file stream takes a folder or a pattern; the pattern also lets a single file through
@@ -99,7 +105,7 @@ def deduplicate(spark: SparkSession, source: str, state_dir: str,
     """
     absorb_documents(spark, source, state_dir, digest, files_per_batch)
     state = stored(read_state(spark, state_dir), "exact-dedup-state")
-    rows = _located(spark.read.parquet(source), digest)
+    rows = _located(spark.read.schema(_columns(spark, source)).parquet(source), digest)
 
     # every hit's text, fetched once: no aggregate sits on this join, so Spark can split
     # the partition of a very frequent text

@@ -71,8 +71,9 @@ def source_weights(totals: DataFrame, max_repeats: float | None = 2.0,
 
 
 def _token_count(text: Column) -> Column:
-    """Words separated by white space, and one for the end of the document."""
-    return (F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")) + 1).cast("long")
+    """About the number of tokens in any language: one for every four bytes, and one for
+    the end of the document."""
+    return (F.ceil(F.octet_length(text) / 4) + 1).cast("long")
 
 
 def draw_mix(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy: float | None = None,

@@ -57,6 +57,8 @@ class Anchors:
         sure = window - span + 1               # bytes after the anchor that any window has
         values = np.frombuffer(data, np.uint8)
         n = len(values) - window + 1
+        if len(values) >> int(PLACE_BITS):
+            raise ValueError(f"a text of {len(values)} bytes is too long; {1 << int(PLACE_BITS)} is the limit")
         if n <= 0:
             self.at = self.first = self.last = np.zeros(0, np.int64)
             self.begins = np.zeros(0, np.uint64)
@@ -255,7 +257,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 200) -> DataFrame:
     Returns doc (the input row as a struct), n_bytes, n_removed, n_spans (maximal removed
     runs) and kept (the remaining UTF-8 bytes, which may begin or end inside a character).
     All strings are judged on the input. NULL texts count as empty. Rows that repeat
-    another's text lose it whole if it is long enough, repeated ids included.
+    another's text lose it whole if it is long enough, repeated ids included. A text of
+    256 MiB or more is refused with an error.
     """
     text = text_or_empty()
     rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.xxhash64(text).alias("row_hash"),

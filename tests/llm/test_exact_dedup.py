@@ -26,6 +26,13 @@ def test_matches_grouping_by_text(spark, tmp_path):
     assert as_dict(got) == expected(texts)
 
 
+def test_a_column_may_be_named_like_file_details(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "a", None)], "doc_id long, text string, _metadata string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = deduplicate(spark, f"{tmp_path}/documents.parquet", str(tmp_path / "state"))
+    assert {k: v[:3] for k, v in as_dict(got).items()} == {1: (2, 2, False), 2: (2, 2, True)}
+
+
 def test_texts_with_one_digest_are_told_apart(spark, tmp_path):
     texts = odd_texts()
     folder = written(tmp_path / "in", texts, files=2)

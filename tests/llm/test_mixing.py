@@ -51,6 +51,12 @@ def test_blocks_have_the_target_weights_and_budgets_are_exact(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_text_without_spaces_counts_by_its_length(spark):
+    docs = frame(spark, ["ที่นั่ง" * 700, "a b"], sources=["th", "en"])
+    tokens = {r["source"]: r["tokens"] for r in draw_mix(docs).collect()}
+    assert tokens["th"] > 1000 and tokens["en"] == 2
+
+
 def test_documents_come_as_often_as_drawn(spark):
     texts = odd_texts()
     docs = frame(spark, texts, sources=["a" if k % 5 else None for k in range(len(texts))])
