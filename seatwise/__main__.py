@@ -40,7 +40,9 @@ JOBS = {
                       "cascade_delete_impact"],
         "search": ["bulk_trip_search", "unmet_search_demand", "search_connections",
                    "search_conversion", "route_reachability"],
-        "planning": ["bus_rotation", "booking_pace"],
+        "planning": ["bus_rotation", "fleet_peak_demand", "booking_pace"],
+        "timetable": ["merge_duplicate_routes", "extend_timetable"],
+        "history": ["ticket_status_history", "revenue_restatement"],
         "approx": ["approx_fare_quantiles", "approx_passengers_per_route", "approx_top_routes"],
         "changes": ["apply_bus_changes", "apply_route_changes", "apply_schedule_changes",
                     "apply_account_changes"],

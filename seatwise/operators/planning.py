@@ -54,6 +54,35 @@ def bus_rotation(t: Tables) -> DataFrame:
                     (F.col("counted") - itself).cast("bigint").alias("overlaps")))
 
 
+def fleet_peak_demand(t: Tables) -> DataFrame:
+    """Per day and bus type, the most trips under way at once, the first second at which
+    they were, and the buses owned.
+
+    A trip is under way from its start until just before its end, one without length for a
+    second. Trips over midnight are cut there. Starts and ends are counted per second
+    before they are put in order, so a day has few rows however many trips it has."""
+    types = t.buses.select("bus_id", folded_place("bus_type").alias("bus_type"))
+    trips = trip_times(t.schedules).select("bus_id", "date_travel", F.col("departure_time").alias("from"),
+                                           (F.col("end") - F.col("start") + F.col("departure_time")).alias("to"))
+    trips = trips.withColumn("to", F.greatest("to", F.col("from") + 1)).join(types, "bus_id")
+    midnight = F.lit(SECONDS_PER_DAY).cast("bigint")
+    parts = F.explode(F.array(
+        F.struct(F.col("date_travel").alias("day"), F.col("from").cast("bigint").alias("from"), F.least("to", midnight).alias("to")),
+        F.struct(F.date_add("date_travel", 1).alias("day"), F.lit(0).cast("bigint").alias("from"), (F.col("to") - midnight).alias("to"))))
+    moments = F.explode(F.array(F.struct(F.col("part.from").alias("second"), F.lit(1).alias("change")),
+                                F.struct(F.col("part.to").alias("second"), F.lit(-1).alias("change"))))
+    changes = (trips.select("bus_type", parts.alias("part")).where("part.to > part.from")
+               .select("bus_type", "part.day", moments.alias("m"))
+               .groupBy("day", "bus_type", "m.second").agg(F.sum("m.change").alias("change")))
+    so_far = Window.partitionBy("day", "bus_type").orderBy("second")
+    peak = F.max(F.struct("trips", (-F.col("second")).alias("before")))
+    owned = types.groupBy("bus_type").agg(F.count(F.lit(1)).alias("owned"))
+    return (changes.withColumn("trips", F.sum("change").over(so_far)).groupBy("day", "bus_type").agg(peak.alias("peak"))
+            .join(owned, "bus_type")
+            .select("day", "bus_type", F.col("peak.trips").alias("peak_trips"),
+                    (-F.col("peak.before")).cast("int").alias("peak_time"), "owned"))
+
+
 def booking_pace(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every coming departure with its bookings so far, next to what its route's earlier
     departures had sold on average as many days before travel.
@@ -90,6 +119,10 @@ def run_bus_rotation(spark: SparkSession, path: str) -> DataFrame:
     return bus_rotation(load_tables(spark, path))
 
 
+def run_fleet_peak_demand(spark: SparkSession, path: str) -> DataFrame:
+    return fleet_peak_demand(load_tables(spark, path))
+
+
 def run_booking_pace(spark: SparkSession, path: str) -> DataFrame:
     return booking_pace(load_tables(spark, path))
 
@@ -110,6 +143,23 @@ SELECT p.schedule_id, p.bus_id, p.prev AS previous_schedule_id, p.b - p.prev_end
 FROM p LEFT JOIN routes r ON r.route_id = p.route_id LEFT JOIN routes q ON q.route_id = p.prev_route
 """
 
+FLEET_PEAK_DEMAND_SQL = """
+WITH b AS (SELECT bus_id, lower(trim(bus_type)) AS bus_type FROM buses),
+trip AS (
+  SELECT bus_type, date_travel AS day, departure_time AS b,
+    greatest(arrival_time + CASE WHEN arrival_time < departure_time THEN 86400 ELSE 0 END, departure_time + 1) AS e
+  FROM schedules JOIN b USING (bus_id)),
+part AS (SELECT bus_type, day, b, least(e, 86400) AS e FROM trip
+         UNION ALL SELECT bus_type, CAST(day + INTERVAL 1 DAY AS DATE), 0, e - 86400 FROM trip WHERE e > 86400),
+n AS (SELECT p.day, p.bus_type, p.b,
+        (SELECT count(*) FROM part o WHERE o.day = p.day AND o.bus_type = p.bus_type AND o.b <= p.b AND o.e > p.b) AS trips
+      FROM (SELECT DISTINCT day, bus_type, b FROM part) p),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, bus_type ORDER BY trips DESC, b) AS r FROM n)
+SELECT day, bus_type, trips AS peak_trips, CAST(b AS INTEGER) AS peak_time,
+  (SELECT count(*) FROM b WHERE b.bus_type = r.bus_type) AS owned
+FROM r WHERE r = 1
+"""
+
 BOOKING_PACE_SQL = """
 WITH tk AS (SELECT DISTINCT * FROM tickets WHERE status IS DISTINCT FROM 'cancelled' AND booking_date IS NOT NULL),
 d AS (SELECT schedule_id, route_id, date_travel - DATE '2025-06-15' AS days_left FROM schedules

@@ -12,8 +12,9 @@ from tests.conftest import duck_for, sf_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("run,sql", [(P.run_bus_rotation, P.BUS_ROTATION_SQL), (P.run_booking_pace, P.BOOKING_PACE_SQL)],
-                         ids=["rotation", "pace"])
+@pytest.mark.parametrize("run,sql", [(P.run_bus_rotation, P.BUS_ROTATION_SQL), (P.run_booking_pace, P.BOOKING_PACE_SQL),
+                                     (P.run_fleet_peak_demand, P.FLEET_PEAK_DEMAND_SQL)],
+                         ids=["rotation", "pace", "peak"])
 def test_planning_matches_sql(spark, folder, run, sql):
     assert_same_rows(run(spark, sf_dir(folder)), duck_for(sf_dir(folder)), sql)
 
