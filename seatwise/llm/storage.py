@@ -17,13 +17,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, kind: str, **options) -> DataFrame:
     """``df`` written once below the session's shared checkpoint folder and read back.
 
     Later stages read the files instead of recomputing, and losing an executor loses
     nothing. Spark leaves the files there; clear the folder as for any checkpoint.
+    ``options`` are those of the Parquet writer.
     """
     spark = df.sparkSession
     target = new_run_dir(spark, kind)
-    df.write.parquet(target, compression=compression)
+    df.write.options(**options).parquet(target)
     return spark.read.schema(df.schema).parquet(target)

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from seatwise.llm.blocks import block_numbers, looked_up, one_list
 from seatwise.llm.storage import read_table, stored, text_or_empty
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
+BLOCKS_PER_FILE = 4      # Spark reads the rows of a file together
 WORDS_TOGETHER = 500     # words tokenised in one call
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
@@ -215,7 +216,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
             yield block.aligned(pair, next(numbers))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    blocks = stored(rows.mapInArrow(read, BLOCK), "token-blocks", compression="zstd")
+    blocks = stored(rows.mapInArrow(read, BLOCK), "token-blocks", compression="zstd", maxRecordsPerFile=BLOCKS_PER_FILE)
     counts = (blocks.select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("p"))
               .groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.n_docs").alias("n")))
     same_a = Window.partitionBy(F.shiftright("pair", 32))  # at most one row per token of B
