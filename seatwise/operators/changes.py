@@ -93,11 +93,11 @@ def apply_route_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]
                                            "errors")
 
 
-def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]:
-    """Schedule form posts, typed from raw text, validated against the buses and routes
-    tables, then inserted (recording the acting employee) or updated (employee kept)."""
+def typed_schedule_posts(t: Tables, posts: DataFrame, *others: str) -> DataFrame:
+    """Schedule form posts typed from raw text, with the ``errors`` found against the buses
+    and routes tables. ``others`` names columns to keep as they are."""
     typed = posts.select(
-        "seq", "acting_employee_id",
+        "seq", *others,
         int_prefix("schedule_id", null_stays_null=False).alias("target"),
         int_prefix("bus_id", null_stays_null=False).alias("bus_id"),
         int_prefix("route_id", null_stays_null=False).alias("route_id"),
@@ -117,8 +117,14 @@ def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFra
         (F.col("arrival_time").isNull(), "arrival_time"),
         (~(F.col("price_sent") > 0) | F.col("price_sent").try_cast("decimal(10,2)").isNull(), "price"),
     )
-    p = typed.withColumn("errors", errors).withColumn(
+    return typed.withColumn("errors", errors).withColumn(
         "price", F.col("price_sent").try_cast("decimal(10,2)"))
+
+
+def apply_schedule_changes(t: Tables, posts: DataFrame) -> tuple[Tables, DataFrame]:
+    """Schedule form posts, typed from raw text, validated against the buses and routes
+    tables, then inserted (recording the acting employee) or updated (employee kept)."""
+    p = typed_schedule_posts(t, posts, "acting_employee_id")
     value_cols = ["bus_id", "route_id", "date_travel", "departure_time", "arrival_time", "price"]
     new, out = _upsert(t, "schedules", p, value_cols, F.size("errors") == 0)
     # inserts record the acting employee; updates keep the stored employee_id
@@ -252,13 +258,15 @@ def run_apply_account_changes(spark: SparkSession, path: str) -> DataFrame:
 
 # --- validation on its own --------------------------------------------------------------
 
-def validate_changes(table: str, batch: DataFrame) -> DataFrame:
+def validate_changes(table: str, batch: DataFrame, t: Tables | None = None) -> DataFrame:
     """The batch with ``errors``: every failing field of each post, in form order.
 
-    ``table`` is 'buses', 'routes' or 'bookings' (ticket_commands rows asking to book,
-    where only a blank seat is an error here). Schedule posts are validated against the
-    bus and route tables inside :func:`apply_schedule_changes`.
+    ``table`` is 'buses', 'routes', 'bookings' (ticket_commands rows asking to book, where
+    only a blank seat is an error here) or 'schedules', whose buses and routes are looked up
+    in ``t``.
     """
+    if table == "schedules":
+        return batch.join(typed_schedule_posts(t, batch).select("seq", "errors"), "seq").select(*batch.columns, "errors")
     if table == "buses":
         errors = _text_errors(LENGTH_LIMITS["buses"], ["bus_name", "bus_type"], [])
     elif table == "routes":
@@ -266,5 +274,5 @@ def validate_changes(table: str, batch: DataFrame) -> DataFrame:
     elif table == "bookings":
         errors = _errors((is_blank("seat_number"), "seat_number"))
     else:
-        raise ValueError("table must be 'buses', 'routes' or 'bookings'")
+        raise ValueError("table must be 'buses', 'routes', 'schedules' or 'bookings'")
     return batch.withColumn("errors", errors)

@@ -103,7 +103,7 @@ FROM r k WHERE k.route_id = k.kept
 
 EXTEND_TIMETABLE_SQL = """
 WITH c AS (
-  SELECT s.* REPLACE (CAST(s.date_travel + 7 * w.w AS DATE) AS date_travel)
+  SELECT s.* REPLACE (s.date_travel + CAST(7 * w.w AS INTEGER) AS date_travel)
   FROM schedules s, range(1, 27) w(w)
   WHERE s.date_travel BETWEEN DATE '2025-12-22' AND DATE '2025-12-28' AND s.bus_id IN (SELECT bus_id FROM buses)
     AND s.route_id IN (SELECT route_id FROM routes) AND s.employee_id IN (SELECT employee_id FROM employees)),

@@ -164,3 +164,10 @@ def test_line_ends_and_small_prices(spark):
     post = spark.createDataFrame([(1, None, "", str(ids[0]), str(ids[1]), 1, "2025-06-01", "08:00", "09:00", "0.004")],
                                  SCHEMAS["schedule_changes"])
     assert CH.apply_schedule_changes(t, post)[1].first()["outcome"] == "applied"
+
+
+def test_schedule_posts_are_validated_without_being_applied(spark):
+    t, posts = load_tables(spark, sf_dir("odd")), load_log(spark, sf_dir("odd"), "schedule_changes")
+    checked = {r["seq"]: r["errors"] for r in CH.validate_changes("schedules", posts, t).collect()}
+    assert checked == {r["seq"]: r["errors"] for r in CH.apply_schedule_changes(t, posts)[1].collect()}
+    assert any(checked.values()) and not all(checked.values())

@@ -13,6 +13,9 @@ CASES = {
     "user_directory": (people.user_directory, "user_id"),
     "routes_booked": (people.routes_booked, "user_id"),
     "recommend_routes": (people.recommend_routes, "user_id"),
+    "recent_bookings_per_user": (people.recent_bookings_per_user, "user_id"),
+    "upcoming_trips_per_user": (people.upcoming_trips_per_user, "user_id"),
+    "passenger_dashboard": (people.passenger_dashboard, "user_id"),
     "employee_workload": (people.employee_workload, "employee_id"),
     "booked_seats": (seats.booked_seats, "schedule_id"),
     "seat_map": (seats.seat_map, "schedule_id"),
