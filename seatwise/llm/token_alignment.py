@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import zlib
 from collections import defaultdict
 from functools import lru_cache
 from itertools import count
@@ -78,6 +79,7 @@ class TokenizerPair:
         plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         odd = set(words).difference(plain)
         runs = [plain[k:k + WORDS_TOGETHER] for k in range(0, len(plain), WORDS_TOGETHER)] + [[w] for w in odd if w]
+        runs.reverse()
         while runs:
             run = runs.pop()
             text = " ".join(run)
@@ -179,13 +181,22 @@ class TextBlock:
         doc, at = np.repeat(doc, links[word]), ranges(aligned.first[word], links[word])
         in_doc = distinct(doc * (len(pairs) + 1) + place[at])
         n_docs = np.bincount(in_doc % (len(pairs) + 1), minlength=len(pairs))
-        packed = lambda x: pa.array([x.astype(np.int32).tobytes()])
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), one_list(pa.array(self.doc_ids, pa.int64())), one_list(sizes), packed(words),
-             packed(aligned.tokens), packed(place), one_list(pairs), one_list(n_docs)],
+            [pa.array([number]), one_list(pa.array(self.doc_ids, pa.int64())), one_list(sizes),
+             *(pa.array([packed(x)]) for x in (words, aligned.tokens, place)), one_list(pairs), one_list(n_docs)],
             [c.split()[0] for c in BLOCK.split(", ")])
 
 
+def packed(x: np.ndarray) -> bytes:
+    """Numbers below 2 ** 31, compressed. Equal bytes of all numbers stand together, as the
+    high ones differ little."""
+    return zlib.compress(x.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(-1)
+
+
 def ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... (n[0] of them), then those of first[1], and so on."""
     return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
@@ -237,7 +248,7 @@ def document_counts(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
     """One row per document of a block whose pairs have been looked up: twice the number of
     documents, and 1 more for the best pairs of a token."""
     sizes = block["sizes"].values.to_numpy()
-    words, tokens, places = (np.frombuffer(block[c].as_py(), np.int32) for c in ("words", "tokens", "places"))
+    words, tokens, places = (unpacked(block[c].as_py()) for c in ("words", "tokens", "places"))
     value = np.zeros(places.max(initial=-1) + 1, np.int64)
     if len(places):
         found = block["found"].values
