@@ -39,7 +39,7 @@ JOBS = {
         "integrity": ["check_constraints", "dependent_counts", "guarded_delete", "cascade_delete",
                       "cascade_delete_impact"],
         "search": ["bulk_trip_search", "unmet_search_demand", "search_connections",
-                   "search_conversion", "route_reachability"],
+                   "search_conversion", "suggest_places", "route_reachability"],
         "planning": ["bus_rotation", "fleet_peak_demand", "booking_pace"],
         "timetable": ["merge_duplicate_routes", "extend_timetable"],
         "history": ["ticket_status_history", "revenue_restatement"],

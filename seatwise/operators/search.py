@@ -78,6 +78,31 @@ def search_conversion(t: Tables, searches: DataFrame, commands: DataFrame) -> Da
                  F.count_if(F.col("last_request") >= F.col("ts")).alias("requested")))
 
 
+def suggest_places(t: Tables, searches: DataFrame) -> DataFrame:
+    """For every searched place that no route has as typed, the closest name that one has.
+
+    Sources and destinations are handled apart. Distance is the number of changed characters
+    apart from case and outer spaces; of equally close names the one on the most routes is
+    suggested, then the first in order. The names are a short list that travels with the
+    plan, and texts that differ only in case and outer spaces are compared with it once."""
+    spark, out = t.routes.sparkSession, None
+    for side in ("source", "destination"):
+        names = t.routes.where(F.col(side).isNotNull()).groupBy(F.col(side).alias("name")).agg(
+            (-F.count(F.lit(1))).alias("fewest")).select(folded_place("name").alias("folded"), "fewest", "name").collect()
+        listed = spark.createDataFrame([(side, names)], "side string, names array<struct<folded string, fewest long, name string>>")
+        texts = (searches.where(~is_blank(side) & (F.trim(side) != "")).select("search_id", F.col(side).alias("searched"))
+                 .distinct().groupBy("searched").agg(F.count(F.lit(1)).alias("searches"))
+                 .join(t.routes.select(F.col(side).alias("searched")), "searched", "left_anti")
+                 .withColumns({"side": F.lit(side), "typed": folded_place("searched")}))
+        closest = F.array_min(F.transform("names", lambda n: F.struct(
+            F.levenshtein(F.col("typed"), n["folded"]).alias("distance"), n["fewest"].alias("fewest"), n["name"].alias("name"))))
+        best = (texts.select("side", "typed").distinct().join(F.broadcast(listed), "side")
+                .select("typed", closest.alias("best")).where("best IS NOT NULL"))
+        part = texts.join(best, "typed").select("side", "searched", F.col("best.name").alias("suggestion"), "best.distance", "searches")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def search_connections(t: Tables, searches: DataFrame) -> DataFrame:
     """Journeys with exactly one change on the searched date: the first leg leaves from
     the searched place and does not run overnight; the second leaves the change place
@@ -148,6 +173,10 @@ def run_search_conversion(spark: SparkSession, path: str) -> DataFrame:
                              load_log(spark, path, "ticket_commands"))
 
 
+def run_suggest_places(spark: SparkSession, path: str) -> DataFrame:
+    return suggest_places(load_tables(spark, path), load_log(spark, path, "trip_searches"))
+
+
 def run_search_connections(spark: SparkSession, path: str) -> DataFrame:
     return search_connections(load_tables(spark, path), load_log(spark, path, "trip_searches"))
 

@@ -56,3 +56,27 @@ def test_reachability_matches_breadth_first_search(spark, folder):
     want = _bfs(edges)
     got = {(r.origin, r.destination): r.legs for r in SR.run_route_reachability(spark, path).collect()}
     assert got == want
+
+
+def _edits(a, b):
+    """Fewest insertions, deletions and replacements that turn a into b."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row = row, [i + 1]
+        for j, y in enumerate(b):
+            row.append(min(last[j] + (x != y), last[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_suggestions_are_the_closest_names(spark, folder):
+    path, con = sf_dir(folder), duck_for(sf_dir(folder))
+    fold, want = lambda s: s.lower().strip(" "), set()
+    for side in ("source", "destination"):
+        names = con.execute(f"SELECT {side}, count(*) FROM routes WHERE {side} IS NOT NULL GROUP BY 1").fetchall()
+        texts = con.execute(f"SELECT {side}, count(DISTINCT search_id) FROM trip_searches WHERE trim({side}) NOT IN ('') "
+                            f"AND {side} <> '0' AND {side} NOT IN (SELECT {side} FROM routes WHERE {side} IS NOT NULL) GROUP BY 1")
+        for text, n in texts.fetchall():
+            distance, _, name = min((_edits(fold(text), fold(name)), -k, name) for name, k in names)
+            want.add((side, text, name, distance, n))
+    assert {tuple(r) for r in SR.run_suggest_places(spark, path).collect()} == want and want
