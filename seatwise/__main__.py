@@ -42,6 +42,8 @@ JOBS = {
                    "search_conversion", "suggest_places", "route_reachability"],
         "planning": ["bus_rotation", "fleet_peak_demand", "booking_pace"],
         "timetable": ["merge_duplicate_routes", "extend_timetable"],
+        "holds": ["release_unpaid_seats"],
+        "privacy": ["erase_inactive_passengers"],
         "history": ["ticket_status_history", "revenue_restatement"],
         "approx": ["approx_fare_quantiles", "approx_passengers_per_route", "approx_top_routes"],
         "changes": ["apply_bus_changes", "apply_route_changes", "apply_schedule_changes",
