@@ -2,9 +2,11 @@
 to the scans, and per-person top-k limited before the shuffle."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from seatwise.operators import listings, people, reports, seats, trips
-from seatwise.sources.tables import load_tables
+from seatwise.operators import fields, listings, people, reports, seats, trips
+from seatwise.operators.common import tickets_on_schedules
+from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_tables
 from tests.conftest import sf_dir
 
 JOBS = {
@@ -19,6 +21,12 @@ JOBS = {
 }
 
 
+# Jobs that join and deduplicate all tickets, whose tasks must stay small.
+SPREAD = {
+    "travel_flags": fields.travel_flags,
+}
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -35,6 +43,23 @@ def test_no_python_and_no_cartesian_product(t, name):
         assert bad not in plan, (name, bad)
 
 
+@pytest.mark.parametrize("name", sorted(SPREAD))
+def test_tickets_are_not_merged_into_few_tasks(spark, name):
+    few = Tables(**{n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLE_NAMES})
+    plan = SPREAD[name](few)._jdf.queryExecution().analyzed().toString()
+    assert "Repartition" in plan and "schedule_id" in plan
+
+
+def test_tickets_on_schedules_use_all_partitions(spark):
+    few = Tables(**{n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLE_NAMES}).with_(
+        schedules=spark.range(500).select(F.col("id").alias("schedule_id"), F.lit(1).alias("route_id")),
+        tickets=spark.range(2000).select((F.col("id") % 1000).alias("ticket_id"), (F.col("id") % 500).alias("schedule_id")))
+    rows = tickets_on_schedules(few, [], few.schedules, ["route_id"])
+    assert rows.count() == 1000
+    tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_window_filter_reaches_the_schedule_scan(t):
     plan = plan_of(reports.route_performance(t))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "date_travel" in line]
