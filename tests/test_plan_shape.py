@@ -24,6 +24,7 @@ JOBS = {
 # Jobs that join and deduplicate all tickets, whose tasks must stay small.
 SPREAD = {
     "travel_flags": fields.travel_flags,
+    "popular_routes_all": listings.popular_routes_all,
 }
 
 
