@@ -25,6 +25,7 @@ JOBS = {
 SPREAD = {
     "travel_flags": fields.travel_flags,
     "popular_routes_all": listings.popular_routes_all,
+    "popular_routes_booked": listings.popular_routes_booked,
 }
 
 
