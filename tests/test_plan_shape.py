@@ -26,6 +26,7 @@ SPREAD = {
     "travel_flags": fields.travel_flags,
     "popular_routes_all": listings.popular_routes_all,
     "popular_routes_booked": listings.popular_routes_booked,
+    "daily_activity_all_days": reports.daily_activity_all_days,
 }
 
 
