@@ -4,7 +4,7 @@ to the scans, and per-person top-k limited before the shuffle."""
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import fields, listings, people, reports, seats, trips
+from seatwise.operators import fields, listings, models, people, reports, seats, trips
 from seatwise.operators.common import tickets_on_schedules
 from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_tables
 from tests.conftest import sf_dir
@@ -27,6 +27,7 @@ SPREAD = {
     "popular_routes_all": listings.popular_routes_all,
     "popular_routes_booked": listings.popular_routes_booked,
     "daily_activity_all_days": reports.daily_activity_all_days,
+    "demand_forecast": models.demand_forecast,
 }
 
 
