@@ -28,6 +28,7 @@ SPREAD = {
     "popular_routes_booked": listings.popular_routes_booked,
     "daily_activity_all_days": reports.daily_activity_all_days,
     "demand_forecast": models.demand_forecast,
+    "user_trip_stats": people.user_trip_stats,
 }
 
 
