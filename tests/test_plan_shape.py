@@ -29,6 +29,7 @@ SPREAD = {
     "daily_activity_all_days": reports.daily_activity_all_days,
     "demand_forecast": models.demand_forecast,
     "user_trip_stats": people.user_trip_stats,
+    "recommend_routes": people.recommend_routes,
 }
 
 
