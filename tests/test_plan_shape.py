@@ -30,6 +30,7 @@ SPREAD = {
     "demand_forecast": models.demand_forecast,
     "user_trip_stats": people.user_trip_stats,
     "recommend_routes": people.recommend_routes,
+    "recent_bookings_per_user": people.recent_bookings_per_user,
 }
 
 
