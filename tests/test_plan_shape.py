@@ -31,6 +31,7 @@ SPREAD = {
     "user_trip_stats": people.user_trip_stats,
     "recommend_routes": people.recommend_routes,
     "recent_bookings_per_user": people.recent_bookings_per_user,
+    "user_monthly_spend": reports.user_monthly_spend,
 }
 
 
