@@ -32,6 +32,7 @@ SPREAD = {
     "recommend_routes": people.recommend_routes,
     "recent_bookings_per_user": people.recent_bookings_per_user,
     "user_monthly_spend": reports.user_monthly_spend,
+    "recent_tickets": listings.recent_tickets,
 }
 
 
