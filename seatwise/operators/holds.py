@@ -25,12 +25,12 @@ def release_unpaid_seats(t: Tables, commands: DataFrame, outcomes: DataFrame, as
     today = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
     tickets = t.distinct_tickets(*TICKET_COLUMNS)
     coming = t.schedules.where(F.col("date_travel") >= today).select("schedule_id", F.col("employee_id").alias("creator_id"))
-    released = decided(tickets.where((F.col("status") == "pending") & (F.col("booking_date") <= F.date_sub(today, hold_days)))
-                       .join(coming, "schedule_id", "left_semi").select("ticket_id", "user_id", *SEAT))
+    overdue = F.coalesce((F.col("status") == "pending") & (F.col("booking_date") <= F.date_sub(today, hold_days)), F.lit(False))
+    released = decided(tickets.where(overdue).join(coming, "schedule_id", "left_semi").select("ticket_id", "user_id", *SEAT))
     seats = released.where("seat_number IS NOT NULL").select(*SEAT).distinct()
-    still_held = (tickets.where(is_active("status")).join(released.select("ticket_id"), "ticket_id", "left_anti")
-                  .select(*SEAT).join(seats, SEAT, "left_semi").distinct())
-    free = seats.join(still_held, SEAT, "left_anti").withColumn("free", F.lit(True))
+    still_held = (tickets.where(is_active("status")).select("ticket_id", *SEAT).join(seats, SEAT, "left_semi")
+                  .join(released.select("ticket_id"), "ticket_id", "left_anti").select(*SEAT).distinct())
+    free = decided(seats.join(still_held, SEAT, "left_anti").withColumn("free", F.lit(True)))
     refused = (outcomes.where("op = 'book' AND outcome = 'seat_taken'").select("seq")
                .join(commands.select("seq", "user_id", *SEAT).distinct(), "seq"))
     following = decided(refused.join(free, SEAT).join(released.select("user_id", *SEAT), ["user_id", *SEAT], "left_anti")
@@ -43,7 +43,8 @@ def release_unpaid_seats(t: Tables, commands: DataFrame, outcomes: DataFrame, as
         "ticket_id", F.col("next_user_id").alias("user_id"), "schedule_id", F.col("creator_id").alias("employee_id"), "seat_number",
         F.lit("pending").alias("status"), today.alias("booking_date"), F.lit(None).cast("date").alias("ticket_date"))
     gone = released.select("ticket_id", F.lit("cancelled").alias("now"))
-    kept = tickets.join(gone, "ticket_id", "left").withColumn("status", F.coalesce("now", "status")).select(*TICKET_COLUMNS)
+    checked = tickets.where(overdue).join(gone, "ticket_id", "left").withColumn("status", F.coalesce("now", "status"))
+    kept = tickets.where(~overdue).unionByName(checked.select(*TICKET_COLUMNS))
     return t.with_(tickets=kept.unionByName(booked), clean=True), out
 
 

@@ -1,12 +1,14 @@
 """Physical plans: no Python in relational jobs, no Cartesian products, filters pushed
 to the scans, and per-person top-k limited before the shuffle."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import fields, listings, models, people, reports, seats, trips
+from seatwise.operators import commands, fields, listings, models, people, reports, seats, trips
 from seatwise.operators.common import tickets_on_schedules
-from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_tables
+from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_log, load_tables
 from tests.conftest import sf_dir
 
 JOBS = {
@@ -70,6 +72,12 @@ def test_tickets_on_schedules_use_all_partitions(spark):
     assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_replayed_tickets_are_read_without_another_join(spark, t, scratch_dir):
+    log = load_log(spark, sf_dir("sf0.01"), "ticket_commands").where("seq <= 100")
+    new, _ = commands.replay_ticket_commands(t, log, stage_dir=f"{scratch_dir}/folded-{uuid.uuid4().hex[:8]}")
+    assert "Join" not in plan_of(new.tickets)
+
+
 def test_window_filter_reaches_the_schedule_scan(t):
     plan = plan_of(reports.route_performance(t))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "date_travel" in line]
@@ -96,7 +104,6 @@ def test_only_needed_columns_are_read(t):
 
 def test_snapshot_reports_prune_month_folders(spark, t, scratch_dir):
     import os
-    import uuid
 
     from seatwise.sources.snapshot import read_snapshot, write_snapshot
     from tests.compare import rows_of_spark
