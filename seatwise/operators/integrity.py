@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.expressions import is_active, is_paid
-from seatwise.operators.common import with_ids
+from seatwise.operators.common import spread, with_ids
 from seatwise.sources.tables import (
     LENGTH_LIMITS, NULLABLE, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES, Tables, load_tables,
 )
@@ -48,8 +48,9 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame:
 
 
 def _primary_key_rule(df: DataFrame, table: str) -> DataFrame:
+    """Ids of several distinct rows. Dealt by id, rows meet once for both steps."""
     pk = PRIMARY_KEYS[table]
-    return (df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
+    return (spread(df.where(F.col(pk).isNotNull()), pk).distinct().groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2)
             .select(F.lit(table).alias("table_name"), F.col(pk).alias("id"),
                     F.lit("primary_key").alias("rule"),
@@ -92,16 +93,16 @@ def check_constraints(t: Tables) -> DataFrame:
     """``(table_name, id, rule, column_name)`` for every broken rule: primary_key,
     not_null, length, foreign_key, unique_username and seat_taken. Exact repeated rows
     count as one row."""
-    distinct = {name: t.get(name).distinct() for name in TABLE_NAMES}
+    # only the key rule counts rows; for all others the final distinct removes repeats
     parts = []
     for name in TABLE_NAMES:
-        parts.append(_row_rules(distinct[name], name))
-        parts.append(_primary_key_rule(distinct[name], name))
+        parts.append(_row_rules(t.get(name), name))
+        parts.append(_primary_key_rule(t.get(name), name))
     for child, column, parent in FOREIGN_KEYS:
-        parts.append(_foreign_key_rule(distinct[child], child, column, distinct[parent], parent))
+        parts.append(_foreign_key_rule(t.get(child), child, column, t.get(parent), parent))
     for name in ("users", "employees"):
-        parts.append(_unique_username_rule(distinct[name], name))
-    parts.append(_seat_taken_rule(distinct["tickets"]))
+        parts.append(_unique_username_rule(t.get(name).distinct(), name))
+    parts.append(_seat_taken_rule(t.tickets))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

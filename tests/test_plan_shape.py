@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import commands, fields, listings, models, people, reports, seats, trips
+from seatwise.operators import commands, fields, integrity, listings, models, people, reports, seats, trips
 from seatwise.operators.common import tickets_on_schedules
 from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_log, load_tables
 from tests.conftest import sf_dir
@@ -78,6 +78,11 @@ def test_replayed_tickets_are_read_without_another_join(spark, t, scratch_dir):
     assert "Join" not in plan_of(new.tickets)
 
 
+def test_whole_tickets_are_deduplicated_once_for_all_rules(t):
+    plan = integrity.check_constraints(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [ticket_id" in line and "ticket_date" in line for line in plan.splitlines()) == 1
+
+
 def test_window_filter_reaches_the_schedule_scan(t):
     plan = plan_of(reports.route_performance(t))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "date_travel" in line]
