@@ -83,6 +83,11 @@ def test_whole_tickets_are_deduplicated_once_for_all_rules(t):
     assert sum("Aggregate [ticket_id" in line and "ticket_date" in line for line in plan.splitlines()) == 1
 
 
+def test_names_are_looked_up_for_the_latest_tickets_only(t):
+    known = [line for line in plan_of(people.recent_tickets_per_employee(t)).splitlines() if "LeftSemi" in line]
+    assert len(known) == 1 and "ShuffledHashJoin [user_id" in known[0]
+
+
 def test_window_filter_reaches_the_schedule_scan(t):
     plan = plan_of(reports.route_performance(t))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "date_travel" in line]
