@@ -88,6 +88,10 @@ def test_names_are_looked_up_for_the_latest_tickets_only(t):
     assert len(known) == 1 and "ShuffledHashJoin [user_id" in known[0]
 
 
+def test_the_ledger_does_not_sort_tickets_by_passenger(t):
+    assert "ShuffledHashJoin [user_id" in plan_of(trips.ticket_ledger(t))
+
+
 def test_window_filter_reaches_the_schedule_scan(t):
     plan = plan_of(reports.route_performance(t))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "date_travel" in line]
