@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import commands, fields, integrity, listings, models, people, reports, seats, trips
 from seatwise.operators.common import tickets_on_schedules
+from seatwise.sources import snapshot
 from seatwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_log, load_tables
 from tests.conftest import sf_dir
 
@@ -83,6 +84,10 @@ def test_whole_tickets_are_deduplicated_once_for_all_rules(t):
     assert sum("Aggregate [ticket_id" in line and "ticket_date" in line for line in plan.splitlines()) == 1
 
 
+def test_rows_are_marked_for_quarantine_without_a_join(t):
+    assert "Join" not in plan_of(snapshot.quarantine_reason(t.tickets, "tickets"))
+
+
 def test_names_are_looked_up_for_the_latest_tickets_only(t):
     known = [line for line in plan_of(people.recent_tickets_per_employee(t)).splitlines() if "LeftSemi" in line]
     assert len(known) == 1 and "ShuffledHashJoin [user_id" in known[0]
